@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import checkpoint_root
+
 _LOW_BITS = 33
 
 
@@ -32,6 +34,7 @@ def index_rows(df: DataFrame, order: list[Column] | None, name: str = "position"
     ordered = df if order is None else df.orderBy(*order)
     sorted_rows = ordered.withColumn("_mid", F.monotonically_increasing_id())
     if checkpoint:
+        checkpoint_root(df.sparkSession)
         sorted_rows = sorted_rows.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _LOW_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
