@@ -31,11 +31,15 @@ def index_rows(df: DataFrame, order: list[Column] | None, name: str = "position"
     the numbered rows are written to the session's checkpoint folder first,
     so a retried task cannot see different range bounds or tie orders.
     """
-    ordered = df if order is None else df.orderBy(*order)
-    sorted_rows = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    if checkpoint:
-        checkpoint_root(df.sparkSession)
-        sorted_rows = sorted_rows.checkpoint(eager=True)
+    checkpoint_root(df.sparkSession)
+    if order is None:
+        # Materialise the rows first: an id computed above a sort-and-limit
+        # would stop Spark from planning the two as one ordered operator.
+        sorted_rows = df.checkpoint(eager=True).withColumn("_mid", F.monotonically_increasing_id())
+    else:
+        sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+        if checkpoint:
+            sorted_rows = sorted_rows.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _LOW_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
     sizes = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
