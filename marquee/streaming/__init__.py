@@ -1,0 +1 @@
+"""Structured Streaming jobs over the vote log and the catalogue."""
