@@ -42,11 +42,14 @@ def index_rows(df: DataFrame, order: list[Column] | None, name: str = "position"
             sorted_rows = sorted_rows.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _LOW_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
+    out_cols = [F.col(f"`{c}`") for c in df.columns]
+    if (order is None or checkpoint) and sorted_rows.rdd.getNumPartitions() == 1:
+        # A materialised single partition (a top-k result): positions are local indexes.
+        return sorted_rows.select((local + F.lit(1)).alias(name), *out_cols)
     sizes = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     numbered = sorted_rows.join(F.broadcast(offsets), part == F.col("_part"))
-    out_cols = [F.col(f"`{c}`") for c in df.columns]
     return numbered.select((F.col("_offset") + local + F.lit(1)).alias(name), *out_cols)
 
 

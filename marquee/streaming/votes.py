@@ -41,6 +41,8 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("voted_at", T.TimestampType()), T.StructField("received_at", T.TimestampType()),
     T.StructField("client", T.StringType()), T.StructField("day", T.DateType())])
 
+_QUARANTINE_SCHEMA = T.StructType(_LOG_SCHEMA.fields + [T.StructField("month", T.DateType())])
+
 _CURRENT_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("title_id", T.StringType()),
     T.StructField("vote_id", T.LongType()), T.StructField("score", T.LongType()),
@@ -52,8 +54,9 @@ _WINDOW_SCHEMA = T.StructType([
     T.StructField("score_sum", T.LongType()), T.StructField("day", T.DateType())])
 
 _TRENDING_SCHEMA = T.StructType([
-    T.StructField("rank", T.LongType()), T.StructField("title_id", T.StringType()),
-    T.StructField("votes", T.LongType()), T.StructField("day", T.DateType())])
+    T.StructField("day", T.DateType()), T.StructField("rank", T.LongType()),
+    T.StructField("title_id", T.StringType()), T.StructField("votes", T.LongType()),
+    T.StructField("month", T.DateType())])
 
 _RATINGS_SCHEMA = T.StructType([
     T.StructField("title_id", T.StringType()), T.StructField("rating", T.DoubleType()),
@@ -80,10 +83,16 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace only the partitions present in ``df``; one writer task per partition value."""
+    (df.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
 
+def _append_partitions(df: DataFrame, path: str, partition: str) -> None:
+    """Append ``df``, grouping rows by partition value so each batch adds few files."""
+    df.repartition(partition).write.mode("append").partitionBy(partition).parquet(path)
+
+
 def _keys_of(df: DataFrame, col: str) -> list:
     """The distinct values of a low-cardinality partition column (days or buckets) of a batch."""
     return [r[0] for r in df.select(col).distinct().collect()]
@@ -94,24 +103,27 @@ def _keys_of(df: DataFrame, col: str) -> list:
 def append_new_events(batch: DataFrame, log_dir: str) -> DataFrame:
     """Append the batch's unseen events to ``<log_dir>/clean`` and ``<log_dir>/quarantine``.
 
-    Returns the batch's distinct events (valid or not) with their ``day``,
-    checkpointed so later steps of the same batch see one fixed set.
+    The clean log is partitioned by day of casting and the (small)
+    quarantine by month, so checking for replays reads only the partitions
+    of the days the batch holds.  Returns the batch's distinct events (valid
+    or not) with their ``day``.  The batch is fixed for a given batch id, so
+    recomputing these frames within the batch gives the same rows.
     """
     spark = batch.sparkSession
     clean_path, quarantine_path = f"{log_dir}/clean", f"{log_dir}/quarantine"
     _ensure_table(spark, clean_path, _LOG_SCHEMA, "day")
-    _ensure_table(spark, quarantine_path, _LOG_SCHEMA, "day")
+    _ensure_table(spark, quarantine_path, _QUARANTINE_SCHEMA, "month")
     events = (batch.dropDuplicates(["vote_id"])
               .select(*[normalize_client("client").alias("client") if c == "client" else F.col(c)
-                        for c in VOTE_COLUMNS], utc_day("voted_at").alias("day"))
-              .checkpoint())
-    logged = (_read(spark, clean_path, _LOG_SCHEMA).select("day", "vote_id")
-              .unionByName(_read(spark, quarantine_path, _LOG_SCHEMA).select("day", "vote_id")))
-    new = events.join(logged, ["day", "vote_id"], "left_anti").checkpoint()
+                        for c in VOTE_COLUMNS], utc_day("voted_at").alias("day")))
     ok = valid_score("score")
-    new.where(ok).select(*_LOG_SCHEMA.fieldNames()).write.mode("append").partitionBy("day").parquet(clean_path)
-    new.where(~ok).select(*_LOG_SCHEMA.fieldNames()).write.mode("append").partitionBy("day").parquet(
-        quarantine_path)
+    seen_clean = _read(spark, clean_path, _LOG_SCHEMA).select("day", "vote_id")
+    new_clean = events.where(ok).join(seen_clean, ["day", "vote_id"], "left_anti")
+    _append_partitions(new_clean.select(*_LOG_SCHEMA.fieldNames()), clean_path, "day")
+    invalid = events.where(~ok).withColumn("month", F.trunc("day", "month"))
+    seen_bad = _read(spark, quarantine_path, _QUARANTINE_SCHEMA).select("month", "vote_id")
+    new_bad = invalid.join(seen_bad, ["month", "vote_id"], "left_anti")
+    _append_partitions(new_bad.select(*_QUARANTINE_SCHEMA.fieldNames()), quarantine_path, "month")
     return events
 
 
@@ -134,7 +146,7 @@ def merge_current_votes(events: DataFrame, current_dir: str) -> DataFrame:
                 .groupBy("user_id", "title_id")
                 .agg(F.max(F.struct("voted_at", "vote_id", "score")).alias("_w"),
                      F.collect_set("vote_id").alias("_ids"))
-                .withColumn("bucket", _bucket("title_id"))).checkpoint()
+                .withColumn("bucket", _bucket("title_id")))
     buckets = _keys_of(incoming, "bucket")
     if not buckets:
         return incoming.limit(0)
@@ -202,12 +214,17 @@ def refresh_days(events: DataFrame, log_dir: str, windows_dir: str,
     logged = _read(spark, f"{log_dir}/clean", _LOG_SCHEMA).where(F.col("day").isin(days))
     windows = (logged.groupBy("day", "title_id")
                .agg(F.count(F.lit(1)).alias("votes"), F.sum("score").cast("bigint").alias("score_sum"))
-               .select(*_WINDOW_SCHEMA.fieldNames()).checkpoint())
+               .select(*_WINDOW_SCHEMA.fieldNames()))
     _overwrite_partitions(windows, windows_dir, "day")
     if trending_dir is not None:
-        _ensure_table(spark, trending_dir, _TRENDING_SCHEMA, "day")
-        top = top_k_per_group(windows, ["day"], [F.col("votes").desc(), F.col("title_id").asc()], k)
-        _overwrite_partitions(top.select(*_TRENDING_SCHEMA.fieldNames()), trending_dir, "day")
+        _ensure_table(spark, trending_dir, _TRENDING_SCHEMA, "month")
+        months = F.trunc("day", "month")
+        touched = [r[0] for r in spark.createDataFrame([(d,) for d in days], "day date")
+                   .select(months).distinct().collect()]
+        month_windows = _read(spark, windows_dir, _WINDOW_SCHEMA).where(months.isin(touched))
+        top = top_k_per_group(month_windows, ["day"], [F.col("votes").desc(), F.col("title_id").asc()], k)
+        _overwrite_partitions(top.withColumn("month", months).select(*_TRENDING_SCHEMA.fieldNames()),
+                              trending_dir, "month")
 
 
 # ---------------------------------------------------------------- running a stream
