@@ -20,6 +20,7 @@ BATCH = [
     questions.genre_split_steps,
     people.anchor_resolution, people.person_filmography, people.career_span,
     people.credits_per_person_category, people.most_credited_people, people.collaborators_of_anchor,
+    people.co_cast_pairs,
     rankings.top_weighted_per_type, rankings.top_weighted_per_genre, rankings.top_weighted_per_decade,
     rankings.type_profile, rankings.decade_type_counts, rankings.genre_decade_counts,
     rankings.genre_rating_summary,
