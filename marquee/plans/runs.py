@@ -223,10 +223,10 @@ WHERE position <= 30 AND EXISTS (SELECT 1 FROM d)
 
 
 def results_export(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Write the movie ranking as pipe-separated text lines and return the numbered lines."""
+    """Write the movie ranking as pipe-separated text to ``<out>/lines``; return the numbered lines."""
     out = out_dir or new_work_dir(spark, "export")
     lines = delimited_lines(q.top_movies_weighted(spark, base))
-    write_lines(lines, out)
+    write_lines(lines, f"{out}/lines")
     return lines
 
 

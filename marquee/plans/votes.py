@@ -82,10 +82,11 @@ def current_votes(clean: DataFrame) -> DataFrame:
 
 
 def current_user_votes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Write the current-vote table keyed by (user_id, title_id) and return it."""
+    """Write the current-vote table keyed by (user_id, title_id) to ``<out>/current``; return it."""
     out = out_dir or new_work_dir(spark, "current_user_votes")
-    current_votes(clean_events(read_table(spark, base, "user_votes"))).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    current_votes(clean_events(read_table(spark, base, "user_votes"))).write.mode("overwrite").parquet(
+        f"{out}/current")
+    return spark.read.parquet(f"{out}/current")
 
 
 _CURRENT_SQL = _CLEAN_SQL + """,
@@ -150,7 +151,9 @@ def merge_ratings(published: DataFrame, from_votes: DataFrame) -> DataFrame:
 
 
 def ratings_merge(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Write the refreshed ratings table (published ratings plus current votes) and return it.
+    """Write the refreshed ratings table to ``<out>/ratings`` and return it.
+
+    The table holds the published ratings with the current votes folded in.
 
     The table is replaced on each run and depends on the two inputs alone, so
     a rerun or a restart after a stop gives the same table.
@@ -158,8 +161,8 @@ def ratings_merge(spark: SparkSession, base: str, out_dir: str | None = None) ->
     out = out_dir or new_work_dir(spark, "ratings_merge")
     merged = merge_ratings(read_table(spark, base, "ratings"),
                            ratings_from_votes(spark, base))
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    merged.write.mode("overwrite").parquet(f"{out}/ratings")
+    return spark.read.parquet(f"{out}/ratings")
 
 
 RATINGS_MERGE_SQL = f"""WITH {_FROM_VOTES_SQL}
