@@ -124,31 +124,39 @@ def diff_preview(expected: DataFrame, actual: DataFrame, differences: DataFrame,
     return both.where(differences.exists())
 
 
-def positional_verdict(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """One row comparing two ordered results position by position.
+def number_sides(expected: DataFrame, actual: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both results normalised (white space, blank rows) and numbered in their own order.
 
-    Text is compared after white-space normalisation and rows that are blank
-    after it are ignored.  Columns are matched by position; values of
-    different types compare by their text form.  Returns ``passed``,
-    ``expected_rows``, ``actual_rows`` and ``first_mismatch``.
+    Columns become ``e0..`` and ``a0..`` so that sides compare by position.
     """
-    e = _numbered(normalize_whitespace(expected), None, "e", "position")
-    a = _numbered(normalize_whitespace(actual), None, "a", "position")
-    e_types = dict(zip(e.columns, [f.dataType for f in e.schema.fields]))
-    a_types = dict(zip(a.columns, [f.dataType for f in a.schema.fields]))
-    joined = (e.withColumn("_e", F.lit(1)).join(a.withColumn("_a", F.lit(1)), "position", "full"))
-    width = max(len(expected.columns), len(actual.columns))
+    return (_numbered(normalize_whitespace(expected), None, "e", "position"),
+            _numbered(normalize_whitespace(actual), None, "a", "position"))
+
+
+def _same_row(e: DataFrame, a: DataFrame) -> Column:
+    e_types = {f.name: f.dataType for f in e.schema.fields}
+    a_types = {f.name: f.dataType for f in a.schema.fields}
+    width = max(len(e.columns), len(a.columns)) - 1
     same = F.col("_e").isNotNull() & F.col("_a").isNotNull()
     for i in range(width):
         ec, ac = f"e{i}", f"a{i}"
         if ec not in e_types or ac not in a_types:
             same = same & F.lit(False)
-            continue
-        if e_types[ec] == a_types[ac]:
+        elif e_types[ec] == a_types[ac]:
             same = same & F.col(ec).eqNullSafe(F.col(ac))
         else:
             same = same & F.col(ec).cast("string").eqNullSafe(F.col(ac).cast("string"))
-    first = F.min(F.when(~same, F.col("position")))
+    return same
+
+
+def _aligned(e: DataFrame, a: DataFrame) -> DataFrame:
+    return e.withColumn("_e", F.lit(1)).join(a.withColumn("_a", F.lit(1)), "position", "full")
+
+
+def numbered_verdict(e: DataFrame, a: DataFrame) -> DataFrame:
+    """One verdict row for two sides from ``number_sides``."""
+    joined = _aligned(e, a)
+    first = F.min(F.when(~_same_row(e, a), F.col("position")))
     return joined.agg(first.alias("first_mismatch"),
                       F.count("_e").cast("bigint").alias("expected_rows"),
                       F.count("_a").cast("bigint").alias("actual_rows")).select(
@@ -156,6 +164,44 @@ def positional_verdict(expected: DataFrame, actual: DataFrame) -> DataFrame:
         "first_mismatch")
 
 
+def numbered_differences(e: DataFrame, a: DataFrame, expected_names: list[str],
+                         actual_names: list[str]) -> DataFrame:
+    """Differing positions of two sides from ``number_sides``, columns renamed."""
+    out = [F.col("position")]
+    out += [F.col(f"e{i}").alias(n) for i, n in enumerate(expected_names)]
+    out += [F.col(f"a{i}").alias(n) for i, n in enumerate(actual_names)]
+    return _aligned(e, a).where(~_same_row(e, a)).select(*out)
+
+
+def numbered_preview(e: DataFrame, a: DataFrame, names: list[str], n: int) -> DataFrame:
+    """The first ``n`` positions of each side from ``number_sides``, tagged with the side.
+
+    Columns whose types differ between the sides are shown as text.
+    """
+    width = min(len(e.columns), len(a.columns)) - 1
+    e_cols, a_cols = [], []
+    for i, c in enumerate(names[:width]):
+        ec, ac = F.col(f"e{i}"), F.col(f"a{i}")
+        if e.schema[f"e{i}"].dataType != a.schema[f"a{i}"].dataType:
+            ec, ac = ec.cast("string"), ac.cast("string")
+        e_cols.append(ec.alias(c))
+        a_cols.append(ac.alias(c))
+    head_e = e.where(F.col("position") <= n).select(F.lit("expected").alias("side"), "position", *e_cols)
+    head_a = a.where(F.col("position") <= n).select(F.lit("actual").alias("side"), "position", *a_cols)
+    return head_e.unionByName(head_a)
+
+
+def positional_verdict(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """One row comparing two ordered results position by position.
+
+    Text is compared after white-space normalisation and rows that are blank
+    after it are ignored.  Columns are matched by position; values of
+    different types compare by their text form.  Returns ``passed``,
+    ``expected_rows``, ``actual_rows`` and ``first_mismatch``.
+    """
+    return numbered_verdict(*number_sides(expected, actual))
+
+
 def reconcile_summary(verdicts: DataFrame, passed: str = "passed") -> DataFrame:
     """Totals of a comparison run: cases, passed and failed (a NULL verdict fails)."""
     return verdicts.agg(F.count(F.lit(1)).alias("total"),

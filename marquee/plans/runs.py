@@ -21,9 +21,11 @@ from marquee.functions.columns import normalize_space
 from marquee.operators.numbering import index_rows
 from marquee.operators.reconcile import (
     diff_preview as preview_of,
-    normalize_whitespace,
+    number_sides,
+    numbered_differences,
+    numbered_preview,
+    numbered_verdict,
     ordered_diff as positions_of,
-    positional_verdict,
     reconcile_summary as summarize,
     table_diff as bag_diff,
 )
@@ -124,7 +126,8 @@ def judge(spark: SparkSession, base: str, out_dir: str,
         try:
             expected = expected_fn(spark, base)
             actual = actual_by_case[case_no](spark, base)
-            row = positional_verdict(expected, actual).first()
+            e, a = number_sides(expected, actual)
+            row = numbered_verdict(e, a).first()
             passed = bool(row["passed"])
             verdicts.append((case_no, passed, row["expected_rows"], row["actual_rows"],
                              row["first_mismatch"]))
@@ -132,15 +135,11 @@ def judge(spark: SparkSession, base: str, out_dir: str,
             verdicts.append((case_no, False, None, None, None))
             continue
         if not passed:
-            e, a = normalize_whitespace(expected), normalize_whitespace(actual)
-            differences = positions_of(
-                e, a, None, None, [f"expected_{c}" for c in expected.columns],
-                [f"actual_{c}" for c in actual.columns])
-            differences.write.mode("overwrite").parquet(f"{out_dir}/differences/case_{case_no:02d}")
-            previews = preview_of(expected, actual.toDF(*expected.columns), differences, PREVIEW_ROWS) \
-                if len(expected.columns) == len(actual.columns) else None
-            if previews is not None:
-                previews.write.mode("overwrite").parquet(f"{out_dir}/previews/case_{case_no:02d}")
+            numbered_differences(e, a, [f"expected_{c}" for c in expected.columns],
+                                 [f"actual_{c}" for c in actual.columns]).write.mode("overwrite").parquet(
+                f"{out_dir}/differences/case_{case_no:02d}")
+            numbered_preview(e, a, expected.columns, PREVIEW_ROWS).write.mode("overwrite").parquet(
+                f"{out_dir}/previews/case_{case_no:02d}")
     spark.createDataFrame(verdicts, _VERDICT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         f"{out_dir}/verdicts")
     result = spark.read.parquet(f"{out_dir}/verdicts")
