@@ -178,16 +178,17 @@ def top_movies_weighted(spark: SparkSession, base: str, m: float = SMOOTHING_VOT
     return ranked.select("primary_title", "weighted_rating")
 
 
-# Exact decimal sum of rating x votes, as in ``weighted_mean``.
-_PRIOR_NUMERATOR = "CAST(sum(CAST(rating AS DECIMAL(12, 6)) * CAST(votes AS DECIMAL(18, 0))) AS DOUBLE)"
-_SCORE = ("CAST(votes AS DOUBLE) / (CAST(votes AS DOUBLE) + 25000.0::DOUBLE) * rating"
+# SQL for the exact decimal sum of rating x votes, as in ``weighted_mean``.
+PRIOR_NUMERATOR_SQL = "CAST(sum(CAST(rating AS DECIMAL(12, 6)) * CAST(votes AS DECIMAL(18, 0))) AS DOUBLE)"
+# SQL for the Bayesian score with m = 25000, operations in the same order as ``bayes_score``.
+BAYES_SCORE_SQL = ("CAST(votes AS DOUBLE) / (CAST(votes AS DOUBLE) + 25000.0::DOUBLE) * rating"
           " + 25000.0::DOUBLE / (CAST(votes AS DOUBLE) + 25000.0::DOUBLE) * prior")
 
 TOP_MOVIES_WEIGHTED_SQL = f"""
 WITH cand AS (SELECT t.title_id, t.primary_title, r.rating, r.votes
               FROM titles t JOIN ratings r USING (title_id) WHERE t.type = 'movie'),
-     p AS (SELECT {_PRIOR_NUMERATOR} / CAST(sum(votes) AS DOUBLE) AS prior FROM cand)
-SELECT primary_title, {_SCORE} AS weighted_rating
+     p AS (SELECT {PRIOR_NUMERATOR_SQL} / CAST(sum(votes) AS DOUBLE) AS prior FROM cand)
+SELECT primary_title, {BAYES_SCORE_SQL} AS weighted_rating
 FROM cand, p ORDER BY weighted_rating DESC, title_id LIMIT 250
 """
 
@@ -201,8 +202,8 @@ def top_titles_weighted_global(spark: SparkSession, base: str, m: float = SMOOTH
 
 
 TOP_TITLES_WEIGHTED_GLOBAL_SQL = f"""
-WITH p AS (SELECT {_PRIOR_NUMERATOR} / CAST(sum(votes) AS DOUBLE) AS prior FROM ratings)
-SELECT t.primary_title, {_SCORE} AS weighted_rating
+WITH p AS (SELECT {PRIOR_NUMERATOR_SQL} / CAST(sum(votes) AS DOUBLE) AS prior FROM ratings)
+SELECT t.primary_title, {BAYES_SCORE_SQL} AS weighted_rating
 FROM titles t LEFT JOIN ratings r USING (title_id), p
 ORDER BY weighted_rating DESC NULLS LAST, t.title_id LIMIT 250
 """
@@ -225,7 +226,7 @@ def movie_rating_prior(spark: SparkSession, base: str, scope: str = "movie") ->
 
 
 MOVIE_RATING_PRIOR_SQL = f"""
-SELECT {_PRIOR_NUMERATOR} / CAST(nullif(sum(votes), 0) AS DOUBLE) AS prior,
+SELECT {PRIOR_NUMERATOR_SQL} / CAST(nullif(sum(votes), 0) AS DOUBLE) AS prior,
        count(*) AS rated_titles, CAST(coalesce(sum(votes), 0) AS BIGINT) AS total_votes
 FROM ratings WHERE title_id IN (SELECT title_id FROM titles WHERE type = 'movie')
 """
@@ -240,7 +241,8 @@ def co_cast_count(spark: SparkSession, base: str,
                            F.col("category").isin(*PERFORMER_CATEGORIES))
 
 
-def _anchor_sql(anchor: tuple[str, int]) -> str:
+def anchor_sql(anchor: tuple[str, int]) -> str:
+    """SQL selecting the ids of every person matching an anchor exactly."""
     name = anchor[0].replace("'", "''")
     return f"SELECT person_id FROM people WHERE name = '{name}' AND born = {int(anchor[1])}"
 
@@ -248,7 +250,7 @@ def _anchor_sql(anchor: tuple[str, int]) -> str:
 CO_CAST_COUNT_SQL = f"""
 SELECT count(DISTINCT person_id) AS num_people FROM crew
 WHERE category IN ('actor', 'actress')
-  AND title_id IN (SELECT title_id FROM crew WHERE person_id IN ({_anchor_sql(FIRST_ANCHOR)}))
+  AND title_id IN (SELECT title_id FROM crew WHERE person_id IN ({anchor_sql(FIRST_ANCHOR)}))
 """
 
 
@@ -265,7 +267,7 @@ CO_CAST_COUNT_SINGLE_ANCHOR_SQL = f"""
 SELECT count(DISTINCT person_id) AS num_people FROM crew
 WHERE category IN ('actor', 'actress')
   AND title_id IN (SELECT title_id FROM crew
-                   WHERE person_id = (SELECT min(person_id) FROM ({_anchor_sql(FIRST_ANCHOR)})))
+                   WHERE person_id = (SELECT min(person_id) FROM ({anchor_sql(FIRST_ANCHOR)})))
 """
 
 
@@ -283,8 +285,8 @@ def shared_movies_per_credit(spark: SparkSession, base: str,
 SHARED_MOVIES_PER_CREDIT_SQL = f"""
 SELECT t.primary_title FROM crew c JOIN titles t ON t.title_id = c.title_id
 WHERE t.type = 'movie'
-  AND c.person_id IN ({_anchor_sql(SECOND_ANCHOR)})
-  AND c.title_id IN (SELECT title_id FROM crew WHERE person_id IN ({_anchor_sql(FIRST_ANCHOR)}))
+  AND c.person_id IN ({anchor_sql(SECOND_ANCHOR)})
+  AND c.title_id IN (SELECT title_id FROM crew WHERE person_id IN ({anchor_sql(FIRST_ANCHOR)}))
 ORDER BY t.primary_title
 """
 
@@ -305,9 +307,9 @@ SHARED_MOVIES_DISTINCT_SQL = f"""
 SELECT primary_title FROM titles
 WHERE type = 'movie'
   AND title_id IN (SELECT title_id FROM crew WHERE person_id =
-                   (SELECT min(person_id) FROM ({_anchor_sql(FIRST_ANCHOR)})))
+                   (SELECT min(person_id) FROM ({anchor_sql(FIRST_ANCHOR)})))
   AND title_id IN (SELECT title_id FROM crew WHERE person_id =
-                   (SELECT min(person_id) FROM ({_anchor_sql(SECOND_ANCHOR)})))
+                   (SELECT min(person_id) FROM ({anchor_sql(SECOND_ANCHOR)})))
 ORDER BY primary_title
 """
 

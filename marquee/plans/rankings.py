@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marquee.functions.columns import bucket_label, distinct_tokens, tokens
 from marquee.operators.topk import top_k_per_group
 from marquee.operators.weighted import score_candidates, weighted_mean, weighted_rank_per_group
-from marquee.plans.questions import _PRIOR_NUMERATOR, _SCORE, SMOOTHING_VOTES
+from marquee.plans.questions import PRIOR_NUMERATOR_SQL, BAYES_SCORE_SQL, SMOOTHING_VOTES
 from marquee.sources.catalogue import read_table
 
 GROUP_LENGTH = 10
@@ -43,9 +43,9 @@ SELECT {group}, CAST(rn AS BIGINT) AS rank, title_id, primary_title, weighted_ra
 TOP_WEIGHTED_PER_TYPE_SQL = f"""
 WITH cand AS (SELECT t.title_id, t.type, t.primary_title, r.rating, r.votes
               FROM titles t JOIN ratings r USING (title_id) WHERE t.type IS NOT NULL),
-     p AS (SELECT type, {_PRIOR_NUMERATOR} / CAST(sum(votes) AS DOUBLE) AS prior
+     p AS (SELECT type, {PRIOR_NUMERATOR_SQL} / CAST(sum(votes) AS DOUBLE) AS prior
            FROM cand GROUP BY type HAVING sum(votes) > 0),
-     scored AS (SELECT cand.*, {_SCORE} AS weighted_rating FROM cand JOIN p USING (type))
+     scored AS (SELECT cand.*, {BAYES_SCORE_SQL} AS weighted_rating FROM cand JOIN p USING (type))
 {_PER_GROUP_RANK.format(group="type")}
 """
 
@@ -62,8 +62,8 @@ def _order() -> list[Column]:
 _MOVIES_SCORED = f"""
 WITH cand AS (SELECT t.title_id, t.primary_title, t.genres, t.premiered, r.rating, r.votes
               FROM titles t JOIN ratings r USING (title_id) WHERE t.type = 'movie'),
-     p AS (SELECT {_PRIOR_NUMERATOR} / CAST(sum(votes) AS DOUBLE) AS prior FROM cand),
-     movies AS (SELECT cand.*, {_SCORE} AS weighted_rating FROM cand, p)"""
+     p AS (SELECT {PRIOR_NUMERATOR_SQL} / CAST(sum(votes) AS DOUBLE) AS prior FROM cand),
+     movies AS (SELECT cand.*, {BAYES_SCORE_SQL} AS weighted_rating FROM cand, p)"""
 
 
 def top_weighted_per_genre(spark: SparkSession, base: str, m: float = SMOOTHING_VOTES,
