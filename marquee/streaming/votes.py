@@ -31,7 +31,8 @@ from marquee.operators.topk import top_k_per_group
 from marquee.plans.votes import VOTE_COLUMNS, merge_ratings, ratings_of
 from marquee.session import checkpoint_root
 
-# Hash buckets of the current-vote and refreshed-ratings tables.
+# Default number of hash buckets of the current-vote and refreshed-ratings tables.  Size it so
+# that one bucket is a few hundred megabytes; a batch rewrites only the buckets it touches.
 BUCKETS = 16
 TRENDING_LENGTH = 10
 
@@ -134,7 +135,7 @@ def clean_log(spark: SparkSession, log_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current votes
 
-def merge_current_votes(events: DataFrame, current_dir: str) -> DataFrame:
+def merge_current_votes(events: DataFrame, current_dir: str, buckets: int = BUCKETS) -> DataFrame:
     """Fold a batch's valid events into the current-vote table; return the touched rows.
 
     The merge per (user, title) keeps the greatest (voted_at, vote_id) and
@@ -146,11 +147,11 @@ def merge_current_votes(events: DataFrame, current_dir: str) -> DataFrame:
                 .groupBy("user_id", "title_id")
                 .agg(F.max(F.struct("voted_at", "vote_id", "score")).alias("_w"),
                      F.collect_set("vote_id").alias("_ids"))
-                .withColumn("bucket", _bucket("title_id")))
-    buckets = _keys_of(incoming, "bucket")
-    if not buckets:
-        return incoming.limit(0)
-    existing = _read(spark, current_dir, _CURRENT_SCHEMA).where(F.col("bucket").isin(buckets))
+                .withColumn("bucket", _bucket("title_id", buckets)))
+    touched = _keys_of(incoming, "bucket")
+    if not touched:
+        return incoming.select("title_id", "bucket").limit(0)
+    existing = _read(spark, current_dir, _CURRENT_SCHEMA).where(F.col("bucket").isin(touched))
     old = existing.select("user_id", "title_id", F.struct("voted_at", "vote_id", "score").alias("_ow"),
                           F.col("vote_ids").alias("_oids"), F.col("bucket").alias("_ob"))
     joined = old.join(incoming, ["user_id", "title_id"], "full")
@@ -174,25 +175,27 @@ def current_table(spark: SparkSession, current_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ratings refresh
 
-def refresh_ratings(touched: DataFrame, published: DataFrame, current_dir: str, ratings_dir: str) -> None:
-    """Recompute the refreshed ratings of the touched titles and rewrite their buckets."""
+def refresh_ratings(touched: DataFrame, published: DataFrame, current_dir: str, ratings_dir: str,
+                    buckets: int = BUCKETS) -> None:
+    """Recompute the refreshed ratings of the touched buckets and rewrite those buckets."""
     spark = touched.sparkSession
     _ensure_table(spark, ratings_dir, _RATINGS_SCHEMA, "bucket")
-    buckets = _keys_of(touched, "bucket")
-    if not buckets:
+    hit = _keys_of(touched, "bucket")
+    if not hit:
         return
-    current = current_table(spark, current_dir).where(_bucket("title_id").isin(buckets))
-    published_part = published.where(_bucket("title_id").isin(buckets))
-    fresh = merge_ratings(published_part, ratings_of(current)).withColumn("bucket", _bucket("title_id"))
+    current = _read(spark, current_dir, _CURRENT_SCHEMA).where(F.col("bucket").isin(hit)).select(
+        "user_id", "title_id", "score")
+    published_part = published.where(_bucket("title_id", buckets).isin(hit))
+    fresh = merge_ratings(published_part, ratings_of(current)).withColumn("bucket", _bucket("title_id", buckets))
     _overwrite_partitions(fresh.checkpoint(), ratings_dir, "bucket")
 
 
-def load_published(published: DataFrame, ratings_dir: str) -> None:
+def load_published(published: DataFrame, ratings_dir: str, buckets: int = BUCKETS) -> None:
     """Start the refreshed ratings table from the published ratings (all buckets)."""
     spark = published.sparkSession
     _ensure_table(spark, ratings_dir, _RATINGS_SCHEMA, "bucket")
     seeded = published.select("title_id", "rating", "votes", F.lit("published").alias("source"),
-                              _bucket("title_id").alias("bucket"))
+                              _bucket("title_id", buckets).alias("bucket"))
     if _read(spark, ratings_dir, _RATINGS_SCHEMA).limit(1).count() == 0:
         _overwrite_partitions(seeded, ratings_dir, "bucket")
 
@@ -251,17 +254,17 @@ def clean_log_sink(log_dir: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
-def current_votes_sink(current_dir: str) -> Callable[[DataFrame, int], None]:
+def current_votes_sink(current_dir: str, buckets: int = BUCKETS) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_current_votes(batch, current_dir)
+        merge_current_votes(batch, current_dir, buckets)
     return sink
 
 
-def ratings_refresh_sink(published: DataFrame, current_dir: str,
-                         ratings_dir: str) -> Callable[[DataFrame, int], None]:
+def ratings_refresh_sink(published: DataFrame, current_dir: str, ratings_dir: str,
+                         buckets: int = BUCKETS) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_current_votes(batch, current_dir)
-        refresh_ratings(touched, published, current_dir, ratings_dir)
+        touched = merge_current_votes(batch, current_dir, buckets)
+        refresh_ratings(touched, published, current_dir, ratings_dir, buckets)
     return sink
 
 
