@@ -106,7 +106,7 @@ def append_new_events(batch: DataFrame, log_dir: str) -> DataFrame:
 
     The clean log is partitioned by day of casting and the (small)
     quarantine by month, so checking for replays reads only the partitions
-    of the days the batch holds.  Returns the batch's distinct events (valid
+    of the days (months) the batch holds.  Returns the batch's distinct events (valid
     or not) with their ``day``.  The batch is fixed for a given batch id, so
     recomputing these frames within the batch gives the same rows.
     """
@@ -118,11 +118,17 @@ def append_new_events(batch: DataFrame, log_dir: str) -> DataFrame:
               .select(*[normalize_client("client").alias("client") if c == "client" else F.col(c)
                         for c in VOTE_COLUMNS], utc_day("voted_at").alias("day")))
     ok = valid_score("score")
-    seen_clean = _read(spark, clean_path, _LOG_SCHEMA).select("day", "vote_id")
+    # Spark does not prune partitions of the build side of an anti join by itself, so the days
+    # (and months) of the batch, a short list, filter the logged partitions explicitly.
+    days = _keys_of(events, "day")
+    months = sorted({d.replace(day=1) for d in days if d is not None})
+    seen_clean = (_read(spark, clean_path, _LOG_SCHEMA).where(F.col("day").isin(days))
+                  .select("day", "vote_id"))
     new_clean = events.where(ok).join(seen_clean, ["day", "vote_id"], "left_anti")
     _append_partitions(new_clean.select(*_LOG_SCHEMA.fieldNames()), clean_path, "day")
     invalid = events.where(~ok).withColumn("month", F.trunc("day", "month"))
-    seen_bad = _read(spark, quarantine_path, _QUARANTINE_SCHEMA).select("month", "vote_id")
+    seen_bad = (_read(spark, quarantine_path, _QUARANTINE_SCHEMA).where(F.col("month").isin(months))
+                .select("month", "vote_id"))
     new_bad = invalid.join(seen_bad, ["month", "vote_id"], "left_anti")
     _append_partitions(new_bad.select(*_QUARANTINE_SCHEMA.fieldNames()), quarantine_path, "month")
     return events

@@ -95,3 +95,22 @@ def test_catalogue_streams_equal_batch_counts(spark, data_dir, tmp_path, fn, sql
     _split(os.path.join(base, "titles.parquet"), incoming, "titles", 3)
     got = fn(spark, base, out_dir=str(tmp_path / "out"), source=incoming, max_files_per_trigger=1)
     assert_same(got, sql, base)
+
+
+def test_replay_check_reads_only_the_batch_days(spark, data_dir, tmp_path, capsys):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from marquee.sources.catalogue import read_table
+    from marquee.streaming import votes as sv
+    log = str(tmp_path / "log")
+    votes = read_table(spark, os.path.join(data_dir, "sf0.001"), "user_votes")
+    sv.append_new_events(votes, log)
+    first_day = votes.where(F.col("voted_at") < F.lit(dt.datetime(2019, 1, 2))).limit(5)
+    day = dt.date(2019, 1, 1)
+    seen = sv._read(spark, f"{log}/clean", sv._LOG_SCHEMA).where(F.col("day").isin([day]))
+    capsys.readouterr()
+    first_day.join(seen, "vote_id", "left_anti").explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(day" in plan and "2019-01-01" in plan
