@@ -165,11 +165,17 @@ def numbered_verdict(e: DataFrame, a: DataFrame) -> DataFrame:
 
 
 def numbered_differences(e: DataFrame, a: DataFrame, expected_names: list[str],
-                         actual_names: list[str]) -> DataFrame:
-    """Differing positions of two sides from ``number_sides``, columns renamed."""
+                         actual_names: list[str], presence: tuple[str, str] | None = None) -> DataFrame:
+    """Differing positions of two sides from ``number_sides``, columns renamed.
+
+    With ``presence``, two boolean columns of those names tell whether each
+    side has a row at the position.
+    """
     out = [F.col("position")]
     out += [F.col(f"e{i}").alias(n) for i, n in enumerate(expected_names)]
     out += [F.col(f"a{i}").alias(n) for i, n in enumerate(actual_names)]
+    if presence:
+        out += [F.col("_e").isNotNull().alias(presence[0]), F.col("_a").isNotNull().alias(presence[1])]
     return _aligned(e, a).where(~_same_row(e, a)).select(*out)
 
 

@@ -12,8 +12,9 @@ are the building blocks, each runnable on its default pair.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,18 +111,29 @@ _VERDICT_SCHEMA = T.StructType([
     T.StructField("first_mismatch", T.LongType())])
 
 
+_PREVIEW_SCHEMA = "case_no bigint, side string, position bigint, row string"
+_DIFFERENCE_SCHEMA = "case_no bigint, position bigint, expected_row string, actual_row string"
+
+
+def _as_json(df: DataFrame, prefix: str) -> Column:
+    """One side of a differing position as JSON; NULL when that side has no row there."""
+    cols = [c for c in df.columns if c.startswith(prefix)]
+    present = F.col(f"{prefix}present")
+    return F.when(present, F.to_json(F.struct(*[F.col(c) for c in cols if c != f"{prefix}present"])))
+
+
 def judge(spark: SparkSession, base: str, out_dir: str,
           expected_cases: tuple[tuple[int, Query], ...] = AUTHORITATIVE,
           actual_cases: tuple[tuple[int, Query], ...] = VARIANT) -> DataFrame:
     """Compare two answer sets case by case and write the report below ``out_dir``.
 
-    The report holds ``verdicts``, ``totals`` and, for every failed case,
-    ``previews/case_NN`` (first rows of each side) and
-    ``differences/case_NN`` (differing positions).  A case whose query raises
-    is failed.  Each run replaces the report.
+    The report holds ``verdicts`` (one row per case), ``totals``, ``previews``
+    (the first rows of each side of every failed case, values as JSON) and
+    ``differences`` (every differing position of every failed case).  A case
+    whose query raises is failed.  Each run replaces all four tables.
     """
     actual_by_case = dict(actual_cases)
-    verdicts = []
+    verdicts, previews, differences = [], [], []
     for case_no, expected_fn in expected_cases:
         try:
             expected = expected_fn(spark, base)
@@ -135,11 +147,20 @@ def judge(spark: SparkSession, base: str, out_dir: str,
             verdicts.append((case_no, False, None, None, None))
             continue
         if not passed:
-            numbered_differences(e, a, [f"expected_{c}" for c in expected.columns],
-                                 [f"actual_{c}" for c in actual.columns]).write.mode("overwrite").parquet(
-                f"{out_dir}/differences/case_{case_no:02d}")
-            numbered_preview(e, a, expected.columns, PREVIEW_ROWS).write.mode("overwrite").parquet(
-                f"{out_dir}/previews/case_{case_no:02d}")
+            names = [f"c{i}" for i in range(len(expected.columns))]
+            preview = numbered_preview(e, a, names, PREVIEW_ROWS)
+            previews.append(preview.select(F.lit(case_no).cast("bigint").alias("case_no"), "side",
+                                           "position", F.to_json(F.struct(*names)).alias("row")))
+            diff = numbered_differences(e, a, [f"e_{c}" for c in names],
+                                        [f"a_c{i}" for i in range(len(actual.columns))],
+                                        ("e_present", "a_present"))
+            differences.append(diff.select(F.lit(case_no).cast("bigint").alias("case_no"), "position",
+                                           _as_json(diff, "e_").alias("expected_row"),
+                                           _as_json(diff, "a_").alias("actual_row")))
+    for name, parts, schema in (("previews", previews, _PREVIEW_SCHEMA),
+                                ("differences", differences, _DIFFERENCE_SCHEMA)):
+        table = reduce(lambda x, y: x.unionByName(y), parts) if parts else spark.createDataFrame([], schema)
+        table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     spark.createDataFrame(verdicts, _VERDICT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         f"{out_dir}/verdicts")
     result = spark.read.parquet(f"{out_dir}/verdicts")

@@ -54,7 +54,18 @@ def test_judge_finds_the_known_disagreements(spark, data_dir, tmp_path):
     assert totals["total"] == 10
     assert totals["passed"] + totals["failed"] == 10
     assert totals["passed"] == sum(1 for v in verdicts.values() if v["passed"])
-    assert os.path.isdir(f"{out}/previews/case_02") and os.path.isdir(f"{out}/differences/case_07")
+    previews = spark.read.parquet(f"{out}/previews")
+    failed = {n for n, v in verdicts.items() if not v["passed"]}
+    assert {r[0] for r in previews.select("case_no").distinct().collect()} == failed
+    assert previews.where("position > 30").count() == 0
+    differences = spark.read.parquet(f"{out}/differences")
+    first = {r[0]: r[1] for r in differences.groupBy("case_no").agg({"position": "min"}).collect()}
+    assert first == {n: verdicts[n]["first_mismatch"] for n in failed}
+    seven = differences.where("case_no = 7 AND position = 1").first()
+    assert seven["expected_row"] is not None and seven["actual_row"] is not None
+    preview_rows = previews.count()
+    runs.answer_judge(spark, base, out)
+    assert spark.read.parquet(f"{out}/previews").count() == preview_rows
 
 
 def test_judge_counts_a_failing_query_as_failed(spark, data_dir, tmp_path):
