@@ -12,6 +12,7 @@ are the building blocks, each runnable on its default pair.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +52,18 @@ VARIANT: tuple[tuple[int, Query], ...] = (
     (9, q.shared_movies_distinct), (10, q.genre_counts_drop_marker),
 )
 PREVIEW_ROWS = 30
+# Cases run as concurrent Spark jobs from this many driver threads; each case is independent.
+CASE_WORKERS = 4
+
+
+def _each_case(work: Callable, cases, workers: int = CASE_WORKERS) -> list:
+    """Run ``work`` on every case in its own driver thread; results in case order.
+
+    Independent cases are submitted as concurrent Spark jobs so that small
+    cases do not leave the cluster idle.  An exception in any case is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        return list(pool.map(work, cases))
 
 
 def run_answer_set(spark: SparkSession, base: str, cases: tuple[tuple[int, Query], ...],
@@ -60,11 +73,14 @@ def run_answer_set(spark: SparkSession, base: str, cases: tuple[tuple[int, Query
     Returns ``(case_no, row_count)``, counted from the written lines.  A case
     whose query fails raises, failing the run.
     """
-    for case_no, fn in cases:
+    def write_case(case: tuple[int, Query]) -> None:
+        case_no, fn = case
         lines = delimited_lines(fn(spark, base))
         write_lines(lines, f"{out_dir}/case_{case_no:02d}")
         (lines.select(F.lit(case_no).cast("bigint").alias("case_no"), "line_no", "line")
          .write.mode("overwrite").parquet(f"{out_dir}/lines/case_no={case_no}"))
+
+    _each_case(write_case, cases)
     written = spark.read.parquet(f"{out_dir}/lines")
     counts = written.groupBy(F.col("case_no").cast("bigint").alias("case_no")).agg(
         F.count(F.lit(1)).alias("row_count"))
@@ -133,30 +149,36 @@ def judge(spark: SparkSession, base: str, out_dir: str,
     whose query raises is failed.  Each run replaces all four tables.
     """
     actual_by_case = dict(actual_cases)
-    verdicts, previews, differences = [], [], []
-    for case_no, expected_fn in expected_cases:
+
+    def judge_case(case: tuple[int, Query]):
+        case_no, expected_fn = case
         try:
             expected = expected_fn(spark, base)
             actual = actual_by_case[case_no](spark, base)
             e, a = number_sides(expected, actual)
             row = numbered_verdict(e, a).first()
             passed = bool(row["passed"])
-            verdicts.append((case_no, passed, row["expected_rows"], row["actual_rows"],
-                             row["first_mismatch"]))
+            verdict = (case_no, passed, row["expected_rows"], row["actual_rows"], row["first_mismatch"])
         except Exception:
-            verdicts.append((case_no, False, None, None, None))
-            continue
-        if not passed:
-            names = [f"c{i}" for i in range(len(expected.columns))]
-            preview = numbered_preview(e, a, names, PREVIEW_ROWS)
-            previews.append(preview.select(F.lit(case_no).cast("bigint").alias("case_no"), "side",
-                                           "position", F.to_json(F.struct(*names)).alias("row")))
-            diff = numbered_differences(e, a, [f"e_{c}" for c in names],
-                                        [f"a_c{i}" for i in range(len(actual.columns))],
-                                        ("e_present", "a_present"))
-            differences.append(diff.select(F.lit(case_no).cast("bigint").alias("case_no"), "position",
-                                           _as_json(diff, "e_").alias("expected_row"),
-                                           _as_json(diff, "a_").alias("actual_row")))
+            return (case_no, False, None, None, None), None, None
+        if passed:
+            return verdict, None, None
+        names = [f"c{i}" for i in range(len(expected.columns))]
+        preview = numbered_preview(e, a, names, PREVIEW_ROWS).select(
+            F.lit(case_no).cast("bigint").alias("case_no"), "side", "position",
+            F.to_json(F.struct(*names)).alias("row"))
+        diff = numbered_differences(e, a, [f"e_{c}" for c in names],
+                                    [f"a_c{i}" for i in range(len(actual.columns))],
+                                    ("e_present", "a_present"))
+        diff = diff.select(F.lit(case_no).cast("bigint").alias("case_no"), "position",
+                           _as_json(diff, "e_").alias("expected_row"),
+                           _as_json(diff, "a_").alias("actual_row"))
+        return verdict, preview, diff
+
+    outcomes = _each_case(judge_case, expected_cases)
+    verdicts = [v for v, _, _ in outcomes]
+    previews = [p for _, p, _ in outcomes if p is not None]
+    differences = [d for _, _, d in outcomes if d is not None]
     for name, parts, schema in (("previews", previews, _PREVIEW_SCHEMA),
                                 ("differences", differences, _DIFFERENCE_SCHEMA)):
         table = reduce(lambda x, y: x.unionByName(y), parts) if parts else spark.createDataFrame([], schema)
