@@ -174,7 +174,7 @@ def top_movies_weighted(spark: SparkSession, base: str, m: float = SMOOTHING_VOT
                         k: int = RANKING_LENGTH) -> DataFrame:
     """The k best movies by Bayesian weighted rating, prior over rated movies."""
     ranked = weighted_rank(_movies(spark, base), read_table(spark, base, "ratings"), "title_id",
-                           F.col("type") == F.lit("movie"), m, k)
+                           F.col("type") == F.lit("movie"), m, k, labels=["primary_title"])
     return ranked.select("primary_title", "weighted_rating")
 
 
