@@ -368,15 +368,19 @@ def weighted_rank_from_votes(spark: SparkSession, base: str, m: float = 25000.0,
 
     The prior is ``sum(score_sum) / sum(votes)`` over the candidate movies,
     which equals the vote-weighted mean of their mean scores, in exact integers.
+    The prior and the scores share one key-only join; titles are named for
+    the ``k`` winners only, against a broadcast of at most ``k`` rows.
     """
     from_votes = ratings_from_votes(spark, base)
-    movies = read_table(spark, base, "titles").where(F.col("type") == F.lit("movie")).select(
-        "title_id", "primary_title")
-    cand = movies.join(from_votes.select("title_id", "votes", "score_sum", "mean_score"), "title_id")
+    movies = read_table(spark, base, "titles").where(F.col("type") == F.lit("movie"))
+    cand = movies.select("title_id").join(
+        from_votes.select("title_id", "votes", "score_sum", "mean_score"), "title_id")
     prior = cand.agg(ratio_mean("score_sum", "votes")).scalar()
     scored = cand.withColumn("weighted_rating", bayes_score("mean_score", "votes", prior, m))
     order = [F.col("weighted_rating").desc(), F.col("title_id").asc()]
-    ranked = number_small(top_k(scored, order, k), order, "rank")
+    top = top_k(scored, order, k)
+    named = movies.select("title_id", "primary_title").join(F.broadcast(top), "title_id", "inner")
+    ranked = number_small(top_k(named, order, k), order, "rank")
     return ranked.select("rank", "title_id", "primary_title", "votes", "weighted_rating").orderBy("rank")
 
 
