@@ -345,9 +345,12 @@ FROM o WHERE n_votes >= 2 GROUP BY user_id, title_id
 def score_distribution_by_type(spark: SparkSession, base: str) -> DataFrame:
     """Current scores per title type and their share of the type's current votes."""
     current = current_votes(clean_events(read_table(spark, base, "user_votes")))
+    # Count per (title, score) before joining: at most ten rows per title reach the join, so a
+    # title holding a large share of all votes no longer skews it.
+    per_title = current.groupBy("title_id", "score").agg(F.count(F.lit(1)).alias("_n"))
     types = read_table(spark, base, "titles").select("title_id", "type")
-    counts = (current.join(types, "title_id", "inner").groupBy("type", "score")
-              .agg(F.count(F.lit(1)).alias("votes")))
+    counts = (per_title.join(types, "title_id", "inner").groupBy("type", "score")
+              .agg(F.sum("_n").cast("bigint").alias("votes")))
     type_total = F.sum("votes").over(Window.partitionBy("type"))
     return counts.withColumn("share", F.round(F.col("votes").cast("double") / type_total * F.lit(100.0), 4))
 
