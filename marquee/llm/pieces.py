@@ -14,6 +14,7 @@ space, and the pieces' encodings are kept for reuse within a worker process.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,7 +28,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from marquee.llm.words import text_blocks
 
 _SPACE = "▁"
-_REMEMBERED = 300_000
+_REMEMBERED = 500_000
+_REMEMBERED_PAIRS = 1_000_000
 _LONGEST_REMEMBERED = 40
 
 
@@ -47,6 +49,7 @@ class PieceCodec:
             raise ValueError("models with user-defined or unused pieces are not supported")
         self._prefix = _SPACE if normalizer.add_dummy_prefix else ""
         self._texts = [piece.piece for piece in proto.pieces]
+        self._sizes = [len(piece) for piece in self._texts]
         self._scores = [piece.score for piece in proto.pieces]
         self._ids = {piece.piece: i for i, piece in enumerate(proto.pieces) if piece.type == kinds.NORMAL}
         if not {c for piece in self._ids for c in piece} <= self._ids.keys():
@@ -77,58 +80,71 @@ class PieceCodec:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
     def _fits(self, before: int, piece: int) -> bool:
-        known = self._fitting.get((before, piece))
-        if known is None:
-            pair = [piece] if before < 0 else [before, piece]
-            if len(self._fitting) > 4 * _REMEMBERED:
-                self._fitting.clear()
-            known = self._fitting[before, piece] = self.merge("".join(self._texts[i] for i in pair)) == pair
-        return known
+        """Whether merging the joined text of two pieces gives the two again; -1 stands for the start of the text."""
+        pair = [piece] if before < 0 else [before, piece]
+        if len(self._fitting) > _REMEMBERED_PAIRS:
+            self._fitting.clear()
+        fits = self._fitting[before, piece] = self.merge("".join(self._texts[i] for i in pair)) == pair
+        return fits
 
     def _walk(self, text: str) -> list[int]:
         """The encoding of a text of known characters."""
-        longest, texts, out = [0] * len(text), self._texts, []
+        longest, sizes, shorter, fitting, out = [0] * len(text), self._sizes, self._shorter, self._fitting, []
         for end, (size, piece) in self._automaton.iter(text):
             longest[end - size + 1] = piece
-        failed, at, piece = bytearray(len(text) // 8 + 1), 0, longest[0]
+        failed, at, before, piece = bytearray(len(text) // 8 + 1), 0, -1, longest[0]
         while True:
-            before = out[-1] if out else -1
             while piece >= 0:
-                end = at + len(texts[piece])
-                if not failed[end >> 3] >> (end & 7) & 1 and self._fits(before, piece):
-                    break
-                piece = self._shorter[piece]
+                end = at + sizes[piece]
+                if not failed[end >> 3] >> (end & 7) & 1:
+                    fits = fitting.get((before, piece))
+                    if self._fits(before, piece) if fits is None else fits:
+                        break
+                piece = shorter[piece]
             if piece < 0:
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = out.pop()
-                at -= len(texts[piece])
+                before = out[-1] if out else -1
+                at -= sizes[piece]
                 continue
             out.append(piece)
-            at = end
-            if at == len(text):
+            if end == len(text):
                 return out
-            piece = longest[at]
+            at, before, piece = end, piece, longest[end]
 
     def _part(self, text: str) -> tuple[bytes, str]:
         """Ids as 32-bit numbers, and the decoded text, of a part that no piece reaches out of."""
         known = self._known.get(text)
         if known is not None:
             return known
-        cut = next((n for n in range(len(text) - 1, 0, -1) if text[n - 1:n + 1] not in self._joints), 0)
-        if cut and len(text) <= _LONGEST_REMEMBERED:
+        joints = self._joints
+        for cut in range(len(text) - 1, 0, -1):
+            if text[cut - 1:cut + 1] not in joints:
+                break
+        else:
+            cut = 0
+        if not cut:
+            known = self._run(text)
+        elif len(text) <= _LONGEST_REMEMBERED:
             (left, left_text), (right, right_text) = self._part(text[:cut]), self._part(text[cut:])
             known = left + right, left_text + right_text
         else:
-            ids = []
-            for run in self._runs(text):
-                ids += self._walk(run) if run[0] in self._ids else [self._bytes[value] for value in run.encode()]
-            known = np.array(ids, np.int32).tobytes(), self._plain(ids)
+            runs = [self._run(run) for run in self._runs(text)]
+            known = b"".join([ids for ids, _ in runs]), "".join([plain for _, plain in runs])
         if len(text) <= _LONGEST_REMEMBERED:
             if len(self._known) >= _REMEMBERED:
                 self._known.clear()
             self._known[text] = known
         return known
 
+    def _run(self, text: str) -> tuple[bytes, str]:
+        """Encode a run in which pieces may span all neighbours, or a single unknown character."""
+        if text[0] in self._ids:
+            # The pieces found spell the run itself.
+            return array("i", self._walk(text)).tobytes(), text.replace(_SPACE, " ")
+        ids = [self._bytes[value] for value in text.encode()]
+        return array("i", ids).tobytes(), self._plain(ids)
+
     def _runs(self, text: str) -> Iterator[str]:
         start = 0
         for at in range(1, len(text) + 1):
@@ -146,7 +162,8 @@ class PieceCodec:
         if not text:
             return b"", ""
         text = self._prefix + text.replace(" ", _SPACE)
-        parts = [self._part(word) for word in (self._words.findall(text) if self._cut_at_space else [text])]
+        known, part = self._known.get, self._part
+        parts = [known(word) or part(word) for word in (self._words.findall(text) if self._cut_at_space else [text])]
         decoded = "".join([part[1] for part in parts])
         return b"".join([part[0] for part in parts]), decoded.removeprefix(" ") if self._prefix else decoded
 
