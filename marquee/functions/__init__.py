@@ -7,7 +7,7 @@ from marquee.functions.columns import (
     normalize_client,
     normalize_name,
     normalize_space,
-    round_half_up,
+    percentage,
     split_literal,
     tokens,
     utc_day,
@@ -17,6 +17,6 @@ from marquee.functions.columns import (
 
 __all__ = [
     "bayes_score", "bucket_label", "distinct_tokens", "normalize_client", "normalize_name",
-    "normalize_space", "round_half_up", "split_literal", "tokens", "utc_day", "valid_score",
+    "normalize_space", "percentage", "split_literal", "tokens", "utc_day", "valid_score",
     "week_start",
 ]

@@ -54,9 +54,12 @@ def bucket_label(c: str | Column, width: int = 10, suffix: str = "s") -> Column:
     return F.concat(start.cast("string"), F.lit(suffix))
 
 
-def round_half_up(c: str | Column, digits: int) -> Column:
-    """Round to ``digits`` decimals, halves away from zero, on the decimal form."""
-    return F.round(_col(c), digits)
+def percentage(part: str | Column, total: str | Column, digits: int = 4) -> Column:
+    """``part`` of ``total`` in percent, halves rounded away from zero, in exact integer arithmetic."""
+    scale = 10 ** digits
+    doubled = F.lit(2) * _col(total).cast("decimal(20,0)")
+    raised = _col(part).cast("decimal(20,0)") * F.lit(200 * scale).cast("decimal(12,0)") + _col(total).cast("decimal(20,0)")
+    return F.call_function("div", raised, doubled).cast("double") / F.lit(float(scale))
 
 
 def bayes_score(rating: str | Column, votes: str | Column, prior: Column, m: float) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import bucket_label
+from marquee.functions.columns import bucket_label, percentage
 
 
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
@@ -54,6 +54,5 @@ def bucket_share(df: DataFrame, col: str, width: int = 10, suffix: str = "s", di
               .groupBy(bucket_label(col, width, suffix).alias(label_name))
               .agg(F.count(F.lit(1)).alias("_n")))
     return (counts.select(label_name,
-                          F.round(F.col("_n").cast("double") / total * F.lit(100.0), digits)
-                          .alias(share_name))
+                          percentage("_n", total, digits).alias(share_name))
             .orderBy(F.col(share_name).desc(), F.col(label_name).asc()))

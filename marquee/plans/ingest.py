@@ -21,6 +21,10 @@ from marquee.sources.catalogue import FILLED, SCHEMAS, table_path
 INGEST_TABLES = ("titles", "akas", "ratings", "people", "crew", "user_votes")
 
 
+#: Rejected rows keep their NULLs and the microseconds of their timestamps.
+_COMPLETE = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 class SchemaMismatch(ValueError):
     """A raw table's columns or types differ from its declared schema."""
 
@@ -51,7 +55,8 @@ def catalogue_ingest(spark: SparkSession, base: str, out_dir: str | None = None)
     """Validate and write the six tables; return rows read, kept and rejected per table.
 
     Clean tables land in ``<out>/clean/<table>`` and rejected rows in
-    ``<out>/quarantine``.  The counts are read back from what was written.
+    ``<out>/quarantine``.  ``rows_read`` counts the
+    input and the others what was written, so a lost row shows.
     """
     out = out_dir or new_work_dir(spark, "catalogue_ingest")
     for name in INGEST_TABLES:
@@ -62,17 +67,19 @@ def catalogue_ingest(spark: SparkSession, base: str, out_dir: str | None = None)
         ok = row_is_valid(name)
         df.where(ok).write.mode("overwrite").parquet(f"{out}/clean/{name}")
         rejected.append(df.where(~ok).select(F.lit(name).alias("table_name"),
-                                             F.to_json(F.struct(*df.columns)).alias("row")))
+                                             F.to_json(F.struct(*df.columns), _COMPLETE).alias("row")))
     reduce(lambda a, b: a.unionByName(b), rejected).write.mode("overwrite").parquet(f"{out}/quarantine")
     quarantine = spark.read.parquet(f"{out}/quarantine").groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rows_rejected"))
-    kept = reduce(lambda a, b: a.unionByName(b), [
-        spark.read.parquet(f"{out}/clean/{name}").agg(F.count(F.lit(1)).alias("rows_kept"))
-        .select(F.lit(name).alias("table_name"), "rows_kept") for name in INGEST_TABLES])
-    counts = kept.join(quarantine, "table_name", "left").select(
-        "table_name", "rows_kept", F.coalesce(F.col("rows_rejected"), F.lit(0)).alias("rows_rejected"))
-    return counts.select("table_name", (F.col("rows_kept") + F.col("rows_rejected")).alias("rows_read"),
-                         "rows_kept", "rows_rejected")
+    def count_rows(folders: dict[str, str], column: str) -> DataFrame:
+        return reduce(lambda a, b: a.unionByName(b), [
+            spark.read.schema(SCHEMAS[name]).parquet(path).agg(F.count(F.lit(1)).alias(column))
+            .select(F.lit(name).alias("table_name"), column) for name, path in folders.items()])
+
+    read = count_rows({name: table_path(base, name) for name in INGEST_TABLES}, "rows_read")
+    kept = count_rows({name: f"{out}/clean/{name}" for name in INGEST_TABLES}, "rows_kept")
+    return read.join(kept, "table_name").join(quarantine, "table_name", "left").select(
+        "table_name", "rows_read", "rows_kept", F.coalesce(F.col("rows_rejected"), F.lit(0)).alias("rows_rejected"))
 
 
 def _valid_sql(name: str) -> str:

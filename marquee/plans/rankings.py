@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import bucket_label, distinct_tokens, tokens
+from marquee.functions.columns import bucket_label, distinct_tokens, percentage, tokens
 from marquee.operators.topk import top_k_per_group
 from marquee.operators.weighted import score_candidates, weighted_mean, weighted_rank_per_group
 from marquee.plans.questions import PRIOR_NUMERATOR_SQL, BAYES_SCORE_SQL, SMOOTHING_VOTES
@@ -146,8 +146,7 @@ def decade_type_counts(spark: SparkSession, base: str, width: int = 10) -> DataF
     counts = titles.groupBy(bucket_label("premiered", width).alias("decade"), "type").agg(
         F.count(F.lit(1)).alias("num_titles"))
     decade_total = F.sum("num_titles").over(Window.partitionBy("decade"))
-    return (counts.withColumn("share", F.round(F.col("num_titles").cast("double") / decade_total
-                                               * F.lit(100.0), 4))
+    return (counts.withColumn("share", percentage("num_titles", decade_total))
             .orderBy(F.col("decade").asc(), F.col("type").asc_nulls_first()))
 
 

@@ -111,7 +111,7 @@ def normalize_lines(lines: DataFrame) -> DataFrame:
     numbered = index_rows(kept, [F.col("case_no").asc(), F.col("line_no").asc()], "_pos")
     starts = numbered.groupBy("case_no").agg(F.min("_pos").alias("_start"))
     return (numbered.join(F.broadcast(starts), "case_no")
-            .select("case_no", (F.col("_pos") - F.col("_start") + 1).alias("line_no"), "line"))
+            .select(F.col("case_no").cast("bigint").alias("case_no"), (F.col("_pos") - F.col("_start") + 1).alias("line_no"), "line"))
 
 
 def result_text_normalize(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import bayes_score, normalize_client, utc_day, valid_score, week_start
+from marquee.functions.columns import bayes_score, normalize_client, percentage, utc_day, valid_score, week_start
 from marquee.operators.numbering import number_small
 from marquee.operators.topk import lookup, top_k, top_k_per_group
 from marquee.operators.weighted import ratio_mean
@@ -37,11 +37,11 @@ def split_events(votes: DataFrame) -> tuple[DataFrame, DataFrame]:
     Both hold each vote id once.  An event is invalid when its score is NULL
     or outside 1 to 10.
     """
-    events = distinct_events(votes)
+    # Copies are equal, so filtering first changes nothing and lets the scan skip rows.
     ok = valid_score("score")
-    clean = events.where(ok).select(*[normalize_client("client").alias("client") if c == "client"
+    clean = distinct_events(votes.where(ok)).select(*[normalize_client("client").alias("client") if c == "client"
                                       else F.col(c) for c in VOTE_COLUMNS])
-    return clean, events.where(~ok).select(*VOTE_COLUMNS)
+    return clean, distinct_events(votes.where(~ok)).select(*VOTE_COLUMNS)
 
 
 def clean_events(votes: DataFrame) -> DataFrame:
@@ -352,7 +352,7 @@ def score_distribution_by_type(spark: SparkSession, base: str) -> DataFrame:
     counts = (per_title.join(types, "title_id", "inner").groupBy("type", "score")
               .agg(F.sum("_n").cast("bigint").alias("votes")))
     type_total = F.sum("votes").over(Window.partitionBy("type"))
-    return counts.withColumn("share", F.round(F.col("votes").cast("double") / type_total * F.lit(100.0), 4))
+    return counts.withColumn("share", percentage("votes", type_total))
 
 
 SCORE_DISTRIBUTION_BY_TYPE_SQL = f"""WITH {_CURRENT_SQL},

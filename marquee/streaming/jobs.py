@@ -47,30 +47,24 @@ def stream_vote_log_clean(spark: SparkSession, base: str, out_dir: str | None =
 
 def stream_current_user_votes(spark: SparkSession, base: str, out_dir: str | None = None,
                               source: str | None = None, file_glob: str | None = None,
-                              max_files_per_trigger: int | None = None,
-                              buckets: int = sv.BUCKETS) -> DataFrame:
-    """Upsert every batch into the current-vote table keyed by (user_id, title_id)."""
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Fold every batch into the current-vote table keyed by (user_id, title_id)."""
     out = out_dir or new_work_dir(spark, "stream_current_user_votes")
     sv.prepare(spark)
     sv.run_stream(_votes(spark, base, source, file_glob, max_files_per_trigger),
-                  sv.current_votes_sink(f"{out}/current", buckets), f"{out}/checkpoint",
-                  "current_user_votes")
+                  sv.current_votes_sink(f"{out}/current"), f"{out}/checkpoint", "current_user_votes")
     return sv.current_table(spark, f"{out}/current")
 
 
 def stream_ratings_refresh(spark: SparkSession, base: str, out_dir: str | None = None,
                            source: str | None = None, file_glob: str | None = None,
-                           max_files_per_trigger: int | None = None,
-                           buckets: int = sv.BUCKETS) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the published ratings merged with users' current votes as votes stream in."""
     out = out_dir or new_work_dir(spark, "stream_ratings_refresh")
     sv.prepare(spark)
-    published = read_table(spark, base, "ratings")
-    sv.load_published(published, f"{out}/ratings", buckets)
     sv.run_stream(_votes(spark, base, source, file_glob, max_files_per_trigger),
-                  sv.ratings_refresh_sink(published, f"{out}/current", f"{out}/ratings", buckets),
-                  f"{out}/checkpoint", "ratings_refresh")
-    return sv.ratings_table(spark, f"{out}/ratings")
+                  sv.current_votes_sink(f"{out}/current"), f"{out}/checkpoint", "ratings_refresh")
+    return sv.refreshed_ratings(read_table(spark, base, "ratings"), f"{out}/current")
 
 
 def _daily(spark: SparkSession, base: str, out: str, source: str | None, file_glob: str | None,

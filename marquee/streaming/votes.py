@@ -8,13 +8,11 @@ of the stream's progress) leaves the tables as one run would.
   replay carries the same event time as its first copy, so checking whether
   an event was already logged only reads the day partitions the batch
   touches (dynamic partition pruning on the join with the batch).
-* The current-vote table keeps, per (user, title), the latest vote and the
-  set of valid vote ids seen.  Merging a batch is a max and a set union,
-  both idempotent, so replays and re-runs change nothing.  The table is
-  partitioned by a hash bucket of the title, and a batch rewrites only the
-  buckets it touches (dynamic partition overwrite).
-* Daily windows, trending lists and refreshed ratings are recomputed for the
-  days or titles a batch touches from the tables above, never incremented,
+* Current votes are folded per batch into a folder named after the batch, and
+  over all batches when the table is read.  A batch run twice replaces its own
+  folder only.  Refreshed ratings merge the published ratings with these votes
+  at the same time, so there is no copy that could be left half made.
+* Daily windows and trending lists are recomputed for the days a batch touches from the tables above, never incremented,
   so they too are idempotent.
 """
 
@@ -22,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,9 +30,6 @@ from marquee.operators.topk import top_k_per_group
 from marquee.plans.votes import VOTE_COLUMNS, merge_ratings, ratings_of
 from marquee.session import checkpoint_root
 
-# Default number of hash buckets of the current-vote and refreshed-ratings tables.  Size it so
-# that one bucket is a few hundred megabytes; a batch rewrites only the buckets it touches.
-BUCKETS = 16
 TRENDING_LENGTH = 10
 
 _LOG_SCHEMA = T.StructType([
@@ -48,7 +44,7 @@ _CURRENT_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("title_id", T.StringType()),
     T.StructField("vote_id", T.LongType()), T.StructField("score", T.LongType()),
     T.StructField("voted_at", T.TimestampType()),
-    T.StructField("vote_ids", T.ArrayType(T.LongType())), T.StructField("bucket", T.IntegerType())])
+    T.StructField("vote_ids", T.ArrayType(T.LongType())), T.StructField("batch", T.LongType())])
 
 _WINDOW_SCHEMA = T.StructType([
     T.StructField("title_id", T.StringType()), T.StructField("votes", T.LongType()),
@@ -59,23 +55,15 @@ _TRENDING_SCHEMA = T.StructType([
     T.StructField("title_id", T.StringType()), T.StructField("votes", T.LongType()),
     T.StructField("month", T.DateType())])
 
-_RATINGS_SCHEMA = T.StructType([
-    T.StructField("title_id", T.StringType()), T.StructField("rating", T.DoubleType()),
-    T.StructField("votes", T.LongType()), T.StructField("source", T.StringType()),
-    T.StructField("bucket", T.IntegerType())])
-
-
-def _bucket(col: str, buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
 
 def _ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition: str) -> None:
     """Create an empty partitioned table at ``path`` unless one is there already."""
     try:
-        spark.read.schema(schema).parquet(path).limit(1).collect()
+        spark.read.schema(schema).parquet(path)
         return
-    except Exception:
-        pass
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     spark.createDataFrame([], schema).write.mode("append").partitionBy(partition).parquet(path)
 
 
@@ -95,7 +83,7 @@ def _append_partitions(df: DataFrame, path: str, partition: str) -> None:
 
 
 def _keys_of(df: DataFrame, col: str) -> list:
-    """The distinct values of a low-cardinality partition column (days or buckets) of a batch."""
+    """The distinct values of a low-cardinality partition column (days) of a batch."""
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
@@ -141,73 +129,33 @@ def clean_log(spark: SparkSession, log_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current votes
 
-def merge_current_votes(events: DataFrame, current_dir: str, buckets: int = BUCKETS) -> DataFrame:
-    """Fold a batch's valid events into the current-vote table; return the touched rows.
+def fold_current_votes(batch: DataFrame, current_dir: str, batch_id: int) -> None:
+    """Write a batch's latest valid vote per (user, title) to the batch's own folder.
 
-    The merge per (user, title) keeps the greatest (voted_at, vote_id) and
-    the union of vote ids, so applying the same events twice is harmless.
+    No other folder is touched.  A batch that is run again after a stop replaces only what it
+    wrote itself, from the same input, so nothing is lost and nothing counts twice.
     """
-    spark = events.sparkSession
-    _ensure_table(spark, current_dir, _CURRENT_SCHEMA, "bucket")
-    incoming = (events.where(valid_score("score"))
-                .groupBy("user_id", "title_id")
-                .agg(F.max(F.struct("voted_at", "vote_id", "score")).alias("_w"),
-                     F.collect_set("vote_id").alias("_ids"))
-                .withColumn("bucket", _bucket("title_id", buckets)))
-    touched = _keys_of(incoming, "bucket")
-    if not touched:
-        return incoming.select("title_id", "bucket").limit(0)
-    existing = _read(spark, current_dir, _CURRENT_SCHEMA).where(F.col("bucket").isin(touched))
-    old = existing.select("user_id", "title_id", F.struct("voted_at", "vote_id", "score").alias("_ow"),
-                          F.col("vote_ids").alias("_oids"), F.col("bucket").alias("_ob"))
-    joined = old.join(incoming, ["user_id", "title_id"], "full")
-    w = F.greatest(F.col("_ow"), F.col("_w"))
-    ids = F.array_sort(F.array_distinct(F.concat(F.coalesce("_oids", F.array().cast("array<bigint>")),
-                                                 F.coalesce("_ids", F.array().cast("array<bigint>")))))
-    merged = joined.select(
-        "user_id", "title_id", w["vote_id"].alias("vote_id"), w["score"].alias("score"),
-        w["voted_at"].alias("voted_at"), ids.alias("vote_ids"),
-        F.coalesce(F.col("bucket"), F.col("_ob")).alias("bucket")).checkpoint()
-    _overwrite_partitions(merged, current_dir, "bucket")
-    return incoming.select("title_id", "bucket").distinct()
+    (batch.where(valid_score("score")).groupBy("user_id", "title_id")
+     .agg(F.max(F.struct("voted_at", "vote_id", "score")).alias("latest"), F.collect_set("vote_id").alias("vote_ids"))
+     .select("user_id", "title_id", "latest.vote_id", "latest.score", "latest.voted_at", "vote_ids")
+     .write.mode("overwrite").parquet(f"{current_dir}/batch={batch_id}"))
 
 
 def current_table(spark: SparkSession, current_dir: str) -> DataFrame:
-    """The current-vote table in the batch job's columns."""
-    return _read(spark, current_dir, _CURRENT_SCHEMA).select(
-        "user_id", "title_id", "vote_id", "score", "voted_at",
-        F.size("vote_ids").cast("bigint").alias("n_votes"))
-
-
-# ---------------------------------------------------------------- ratings refresh
-
-def refresh_ratings(touched: DataFrame, published: DataFrame, current_dir: str, ratings_dir: str,
-                    buckets: int = BUCKETS) -> None:
-    """Recompute the refreshed ratings of the touched buckets and rewrite those buckets."""
-    spark = touched.sparkSession
-    _ensure_table(spark, ratings_dir, _RATINGS_SCHEMA, "bucket")
-    hit = _keys_of(touched, "bucket")
-    if not hit:
-        return
-    current = _read(spark, current_dir, _CURRENT_SCHEMA).where(F.col("bucket").isin(hit)).select(
-        "user_id", "title_id", "score")
-    published_part = published.where(_bucket("title_id", buckets).isin(hit))
-    fresh = merge_ratings(published_part, ratings_of(current)).withColumn("bucket", _bucket("title_id", buckets))
-    _overwrite_partitions(fresh.checkpoint(), ratings_dir, "bucket")
-
+    """Each user's current vote per title over all batches, in the batch job's columns.
 
-def load_published(published: DataFrame, ratings_dir: str, buckets: int = BUCKETS) -> None:
-    """Start the refreshed ratings table from the published ratings (all buckets)."""
-    spark = published.sparkSession
-    _ensure_table(spark, ratings_dir, _RATINGS_SCHEMA, "bucket")
-    seeded = published.select("title_id", "rating", "votes", F.lit("published").alias("source"),
-                              _bucket("title_id", buckets).alias("bucket"))
-    if _read(spark, ratings_dir, _RATINGS_SCHEMA).limit(1).count() == 0:
-        _overwrite_partitions(seeded, ratings_dir, "bucket")
+    Votes are told apart by their ids, so a replay in a later batch does not count again.
+    """
+    _ensure_table(spark, current_dir, _CURRENT_SCHEMA, "batch")
+    folded = _read(spark, current_dir, _CURRENT_SCHEMA).groupBy("user_id", "title_id").agg(
+        F.max(F.struct("voted_at", "vote_id", "score")).alias("latest"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("vote_ids")))).cast("bigint").alias("n_votes"))
+    return folded.select("user_id", "title_id", "latest.vote_id", "latest.score", "latest.voted_at", "n_votes")
 
 
-def ratings_table(spark: SparkSession, ratings_dir: str) -> DataFrame:
-    return _read(spark, ratings_dir, _RATINGS_SCHEMA).select("title_id", "rating", "votes", "source")
+def refreshed_ratings(published: DataFrame, current_dir: str) -> DataFrame:
+    """The published ratings merged with all current votes, worked out when read."""
+    return merge_ratings(published, ratings_of(current_table(published.sparkSession, current_dir)))
 
 
 # ---------------------------------------------------------------- daily windows
@@ -260,17 +208,9 @@ def clean_log_sink(log_dir: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
-def current_votes_sink(current_dir: str, buckets: int = BUCKETS) -> Callable[[DataFrame, int], None]:
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_current_votes(batch, current_dir, buckets)
-    return sink
-
-
-def ratings_refresh_sink(published: DataFrame, current_dir: str, ratings_dir: str,
-                         buckets: int = BUCKETS) -> Callable[[DataFrame, int], None]:
+def current_votes_sink(current_dir: str) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_current_votes(batch, current_dir, buckets)
-        refresh_ratings(touched, published, current_dir, ratings_dir, buckets)
+        fold_current_votes(batch, current_dir, batch_id)
     return sink
 
 

@@ -75,9 +75,11 @@ def test_rerunning_a_batch_changes_nothing(spark, data_dir, tmp_path):
     base = os.path.join(data_dir, "odd")
     batch = read_table(spark, base, "user_votes")
     current = str(tmp_path / "current")
-    sv.merge_current_votes(batch, current)
+    sv.fold_current_votes(batch, current, 0)
     once = sorted(rows_of(sv.current_table(spark, current)))
-    sv.merge_current_votes(batch, current)
+    sv.fold_current_votes(batch, current, 0)
+    assert sorted(rows_of(sv.current_table(spark, current))) == once
+    sv.fold_current_votes(batch.limit(500), current, 1)
     assert sorted(rows_of(sv.current_table(spark, current))) == once
     log = str(tmp_path / "log")
     sv.append_new_events(batch, log)
@@ -86,6 +88,21 @@ def test_rerunning_a_batch_changes_nothing(spark, data_dir, tmp_path):
     assert sorted(rows_of(sv.clean_log(spark, log))) == first
 
 
+def test_a_batch_stopped_midway_is_made_whole_by_its_rerun(spark, data_dir, tmp_path):
+    from marquee.sources.catalogue import read_table
+    from marquee.streaming import votes as sv
+    base = os.path.join(data_dir, "odd")
+    votes = read_table(spark, base, "user_votes")
+    current = str(tmp_path / "current")
+    early, late = votes.where("vote_id % 2 = 0"), votes.where("vote_id % 2 = 1")
+    sv.fold_current_votes(early, current, 0)
+    # The stop leaves part of the second batch behind.
+    sv.fold_current_votes(late.limit(100), current, 1)
+    sv.fold_current_votes(late, current, 1)
+    assert_same(sv.current_table(spark, current), v.CURRENT_USER_VOTES_SQL, base)
+    assert_same(sv.refreshed_ratings(read_table(spark, base, "ratings"), current), v.RATINGS_MERGE_SQL, base)
+
+
 @pytest.mark.parametrize("fn,sql", [(jobs.stream_title_type_counts, q.TITLES_PER_TYPE_SQL),
                                     (jobs.stream_genre_counts, q.GENRE_COUNTS_SQL)],
                          ids=["title_type_counts", "genre_counts"])
