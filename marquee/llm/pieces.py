@@ -28,8 +28,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from marquee.llm.words import text_blocks
 
 _SPACE = "▁"
-_REMEMBERED = 500_000
-_REMEMBERED_PAIRS = 1_000_000
+_REMEMBERED = 300_000
+_REMEMBERED_PAIRS = 500_000
 _LONGEST_REMEMBERED = 40
 
 
@@ -55,7 +55,9 @@ class PieceCodec:
         if not {c for piece in self._ids for c in piece} <= self._ids.keys():
             raise ValueError("every character of a piece must be a piece itself")
         self._bytes = {int(piece.piece[1:-1], 16): i for i, piece in enumerate(proto.pieces) if piece.type == kinds.BYTE}
-        self._byte_values = {i: value for value, i in self._bytes.items()}
+        self._spelled = [piece.replace(_SPACE, " ").encode() for piece in self._texts]
+        for value, i in self._bytes.items():
+            self._spelled[i] = bytes([value])
         self._shorter = {i: next((self._ids[piece[:n]] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self._ids), -1)
                          for piece, i in self._ids.items()}
         self._joints = {piece[n - 1:n + 1] for piece in self._ids for n in range(1, len(piece))}
@@ -66,7 +68,7 @@ class PieceCodec:
             self._automaton.add_word(piece, (len(piece), i))
         self._automaton.make_automaton()
         self._fitting: dict[tuple[int, int], bool] = {}
-        self._known: dict[str, tuple[bytes, str]] = {}
+        self._known: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[int]:
         """Encode a short text of known characters by the merges themselves: best score first, then leftmost."""
@@ -112,8 +114,8 @@ class PieceCodec:
                 return out
             at, before, piece = end, piece, longest[end]
 
-    def _part(self, text: str) -> tuple[bytes, str]:
-        """Ids as 32-bit numbers, and the decoded text, of a part that no piece reaches out of."""
+    def _part(self, text: str) -> bytes:
+        """Ids, as 32-bit numbers, of a part that no piece reaches out of."""
         known = self._known.get(text)
         if known is not None:
             return known
@@ -126,24 +128,19 @@ class PieceCodec:
         if not cut:
             known = self._run(text)
         elif len(text) <= _LONGEST_REMEMBERED:
-            (left, left_text), (right, right_text) = self._part(text[:cut]), self._part(text[cut:])
-            known = left + right, left_text + right_text
+            known = self._part(text[:cut]) + self._part(text[cut:])
         else:
-            runs = [self._run(run) for run in self._runs(text)]
-            known = b"".join([ids for ids, _ in runs]), "".join([plain for _, plain in runs])
+            known = b"".join(map(self._run, self._runs(text)))
         if len(text) <= _LONGEST_REMEMBERED:
             if len(self._known) >= _REMEMBERED:
                 self._known.clear()
             self._known[text] = known
         return known
 
-    def _run(self, text: str) -> tuple[bytes, str]:
+    def _run(self, text: str) -> bytes:
         """Encode a run in which pieces may span all neighbours, or a single unknown character."""
-        if text[0] in self._ids:
-            # The pieces found spell the run itself.
-            return array("i", self._walk(text)).tobytes(), text.replace(_SPACE, " ")
-        ids = [self._bytes[value] for value in text.encode()]
-        return array("i", ids).tobytes(), self._plain(ids)
+        ids = self._walk(text) if text[0] in self._ids else [self._bytes[value] for value in text.encode()]
+        return array("i", ids).tobytes()
 
     def _runs(self, text: str) -> Iterator[str]:
         start = 0
@@ -152,27 +149,20 @@ class PieceCodec:
                 yield text[start:at]
                 start = at
 
-    def _plain(self, ids: list[int]) -> str:
-        data = b"".join(bytes([self._byte_values[i]]) if i in self._byte_values else
-                        self._texts[i].replace(_SPACE, " ").encode() for i in ids)
-        return data.decode(errors="replace")
-
-    def encode_and_decode(self, text: str) -> tuple[bytes, str]:
-        """The ids of a text as 32-bit numbers, and the text that they decode to."""
+    def encode_bytes(self, text: str) -> bytes:
+        """The ids of a text as 32-bit numbers."""
         if not text:
-            return b"", ""
+            return b""
         text = self._prefix + text.replace(" ", _SPACE)
         known, part = self._known.get, self._part
-        parts = [known(word) or part(word) for word in (self._words.findall(text) if self._cut_at_space else [text])]
-        decoded = "".join([part[1] for part in parts])
-        return b"".join([part[0] for part in parts]), decoded.removeprefix(" ") if self._prefix else decoded
+        return b"".join([known(word) or part(word) for word in (self._words.findall(text) if self._cut_at_space else [text])])
 
     def encode(self, text: str) -> list[int]:
-        return np.frombuffer(self.encode_and_decode(text)[0], np.int32).tolist()
+        return np.frombuffer(self.encode_bytes(text), np.int32).tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The text of a sequence of ids; bytes that are not valid UTF-8 become replacement characters."""
-        text = self._plain(ids)
+        text = b"".join(map(self._spelled.__getitem__, ids)).decode(errors="replace")
         return text.removeprefix(" ") if self._prefix else text
 
 
@@ -198,12 +188,13 @@ def encode_documents(documents: DataFrame, model_file: str, id_column: str = "do
         codec = _codec(sent.value)
         for batch in batches:
             for block in text_blocks(batch):
-                pairs = [codec.encode_and_decode(text.as_py() or "") for text in block.column("text")]
-                offsets = np.cumsum([0] + [len(ids) // 4 for ids, _ in pairs]).astype(np.int32)
-                ids = pa.array(np.frombuffer(b"".join([ids for ids, _ in pairs]), np.int32))
+                found = [codec.encode_bytes(text.as_py() or "") for text in block.column("text")]
+                offsets = np.cumsum([0] + [len(ids) // 4 for ids in found]).astype(np.int32)
+                ids = np.frombuffer(b"".join(found), np.int32)
+                decoded = [codec.decode(ids[a:b].tolist()) for a, b in zip(offsets, offsets[1:])]
                 yield pa.RecordBatch.from_pydict({
-                    "id": block.column("id"), "ids": pa.ListArray.from_arrays(pa.array(offsets), ids),
-                    "decoded": pa.array([text for _, text in pairs], pa.string())})
+                    "id": block.column("id"), "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
+                    "decoded": pa.array(decoded, pa.string())})
 
     kind = rows.schema["id"].dataType.simpleString()
     return (rows.mapInArrow(encode, f"id {kind}, ids array<int>, decoded string")

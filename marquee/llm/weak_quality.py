@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from marquee.llm.words import Words, find_words, mix, repeats, text_blocks, window_hashes
 
 FEATURES = 4096
+#: Three features a word take more memory than the words themselves.
+_BLOCK_BYTES = 2 << 20
 _ABSTAIN, _GOOD, _BAD = 0, 1, 2
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>{}[]=_~^@\\", np.uint8))
 _CAPITAL = (np.arange(256) >= 65) & (np.arange(256) <= 90)
@@ -156,7 +158,7 @@ class QualityModel:
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
             batch = pa.RecordBatch.from_pydict({"text": texts})
-            return pa.array(np.concatenate([np.zeros(0)] + [sent.scores(b.column("text")) for b in text_blocks(batch)]))
+            return pa.array(np.concatenate([np.zeros(0)] + [sent.scores(b.column("text")) for b in text_blocks(batch, size=_BLOCK_BYTES)]))
 
         return quality(text)
 
@@ -164,7 +166,7 @@ class QualityModel:
 def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(3 ** len(LABELLERS), np.int64)
     for batch in batches:
-        for block in text_blocks(batch):
+        for block in text_blocks(batch, size=_BLOCK_BYTES):
             total += np.bincount(vote_patterns(find_words(block.column("text"))), minlength=len(total))
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_pydict({"pattern": pa.array(used, pa.int64()), "n": pa.array(total[used])})
@@ -172,7 +174,7 @@ def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in text_blocks(batch):
+        for block in text_blocks(batch, size=_BLOCK_BYTES):
             words = find_words(block.column("text"))
             features, patterns = _features(words), vote_patterns(words)
             rows = [np.bincount(features[a:b].ravel(), minlength=FEATURES) / max(1, 3 * (b - a))

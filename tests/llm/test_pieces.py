@@ -29,7 +29,7 @@ def test_encodes_and_decodes_like_the_library(model_file):
     for text in texts:
         ids = ours.encode(text)
         assert ids == theirs.encode(text), repr(text)
-        assert ours.decode(ids) == theirs.decode(ids) == ours.encode_and_decode(text)[1], repr(text)
+        assert ours.decode(ids) == theirs.decode(ids), repr(text)
 
 
 def test_rows_with_nulls_repeats_and_long_texts(spark, documents, model_file):
