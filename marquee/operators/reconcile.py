@@ -7,6 +7,8 @@ still compare.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,14 +31,16 @@ def normalize_whitespace(df: DataFrame, drop_blank: bool = True) -> DataFrame:
         c = F.col(f"`{f.name}`")
         cols.append(normalize_space(c).alias(f.name) if isinstance(f.dataType, T.StringType) else c)
     out = df.select(*cols)
-    if drop_blank and out.columns:
-        blank = None
-        for f in out.schema.fields:
-            c = F.col(f"`{f.name}`")
-            one = c.isNull() | (c == F.lit("")) if isinstance(f.dataType, T.StringType) else c.isNull()
-            blank = one if blank is None else (blank & one)
-        out = out.where(~blank)
-    return out
+    return out.where(~_is_blank(out)) if drop_blank and out.columns else out
+
+
+def _is_blank(df: DataFrame) -> Column:
+    """True for rows of white-space-normalised values that are all NULL or empty text."""
+    blank = F.lit(True)
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        blank &= c.isNull() | (c == F.lit("")) if isinstance(f.dataType, T.StringType) else c.isNull()
+    return blank
 
 
 def replicate(df: DataFrame, count: str) -> DataFrame:
@@ -197,6 +201,30 @@ def numbered_preview(e: DataFrame, a: DataFrame, names: list[str], n: int) -> Da
     return head_e.unionByName(head_a)
 
 
+def numbered_report(expected: DataFrame, actual: DataFrame, line: Callable[[DataFrame], Column],
+                    n: int) -> DataFrame:
+    """The first ``n`` positions of two ordered results and every position where they differ.
+
+    Rows are compared as by ``numbered_verdict``; ``line`` gives the text shown for a row, taken
+    from its values as stored.  Returns ``position``, ``expected_line``, ``actual_line`` (NULL
+    where that side has no row), ``in_preview`` and ``differs``.
+    """
+    def side(df: DataFrame, prefix: str) -> DataFrame:
+        plain = df.toDF(*[f"{prefix}{i}" for i in range(len(df.columns))])
+        # The shown text travels in a struct, which normalisation leaves alone.
+        shown = plain.select(*plain.columns, F.struct(line(plain).alias("line")).alias("shown"))
+        normal = normalize_whitespace(shown, drop_blank=False)
+        return index_rows(normal.where(~_is_blank(normal.drop("shown"))), None, "position")
+
+    e, a = side(expected, "e"), side(actual, "a")
+    same = _same_row(e.drop("shown"), a.drop("shown"))
+    both = _aligned(e.withColumnRenamed("shown", "e_shown"), a.withColumnRenamed("shown", "a_shown"))
+    return (both.select("position", F.col("e_shown.line").alias("expected_line"),
+                        F.col("a_shown.line").alias("actual_line"),
+                        (F.col("position") <= n).alias("in_preview"), (~same).alias("differs"))
+            .where("in_preview OR differs"))
+
+
 def positional_verdict(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """One row comparing two ordered results position by position.
 

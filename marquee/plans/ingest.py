@@ -1,7 +1,7 @@
 """Validated ingest of the six raw tables into clean tables and a quarantine.
 
-Each table is read with its declared schema; a file whose schema differs in
-a column name or type fails the job before any row is written.  A row is
+Each table is read with its declared schema; an undeclared column or another
+type in any part file fails the job before any row is written.  A row is
 rejected when a column promised filled is NULL or a value breaks its
 table's rule; kept rows are written unchanged.  Rejected rows of all tables
 go to one quarantine table as JSON text tagged with their table name.
@@ -30,8 +30,17 @@ class SchemaMismatch(ValueError):
 
 
 def check_schema(spark: SparkSession, base: str, name: str) -> None:
-    """Compare the file's own schema with the declared one (names and types, in order)."""
-    found = spark.read.parquet(table_path(base, name)).schema
+    """Compare the schema of all part files together with the declared one (names and types, in order).
+
+    Spark merges the files' schemas on the executors and reads no rows.  A column that only some
+    files have shows if it is undeclared; a declared column that some files lack reads as NULL.
+    """
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(table_path(base, name)).schema
+    except Exception as error:  # Spark passes this failure on as a plain Java error
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatch(f"{name}: {error}") from error
     declared = SCHEMAS[name]
     got = [(f.name, f.dataType.simpleString()) for f in found.fields]
     want = [(f.name, f.dataType.simpleString()) for f in declared.fields]

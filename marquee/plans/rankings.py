@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import bucket_label, distinct_tokens, percentage, tokens
-from marquee.operators.topk import top_k_per_group
+from marquee.operators.topk import lookup, top_k_per_group
 from marquee.operators.weighted import score_candidates, weighted_mean, weighted_rank_per_group
 from marquee.plans.questions import PRIOR_NUMERATOR_SQL, BAYES_SCORE_SQL, SMOOTHING_VOTES
 from marquee.sources.catalogue import read_table
@@ -26,12 +26,17 @@ def _rated(spark: SparkSession, base: str, cols: list[str]) -> DataFrame:
                        "title_id", "inner")
 
 
+def _named(spark: SparkSession, base: str, winners: DataFrame) -> DataFrame:
+    """Add the winners' titles.  There are at most k winners for each type, genre or decade."""
+    return lookup(winners, read_table(spark, base, "titles"), "title_id", ["primary_title"])
+
+
 def top_weighted_per_type(spark: SparkSession, base: str, m: float = SMOOTHING_VOTES,
                           k: int = GROUP_LENGTH) -> DataFrame:
     """The k best titles of each type, each type shrunk towards its own prior."""
-    cand = _rated(spark, base, ["type", "primary_title"])
+    cand = _rated(spark, base, ["type"])
     ranked = weighted_rank_per_group(cand, "type", "title_id", m, k)
-    return ranked.select("type", "rank", "title_id", "primary_title", "weighted_rating")
+    return _named(spark, base, ranked).select("type", "rank", "title_id", "primary_title", "weighted_rating")
 
 
 _PER_GROUP_RANK = """
@@ -51,7 +56,7 @@ WITH cand AS (SELECT t.title_id, t.type, t.primary_title, r.rating, r.votes
 
 
 def _scored_movies(spark: SparkSession, base: str, cols: list[str], m: float) -> DataFrame:
-    cand = _rated(spark, base, ["type", "primary_title", *cols]).where(F.col("type") == F.lit("movie"))
+    cand = _rated(spark, base, ["type", *cols]).where(F.col("type") == F.lit("movie"))
     prior = cand.agg(weighted_mean("rating", "votes")).scalar()
     return score_candidates(cand, prior, m)
 
@@ -70,10 +75,10 @@ def top_weighted_per_genre(spark: SparkSession, base: str, m: float = SMOOTHING_
                            k: int = GROUP_LENGTH) -> DataFrame:
     """The k best movies of each genre under the one global movie prior."""
     scored = _scored_movies(spark, base, ["genres"], m)
-    per_genre = scored.select("title_id", "primary_title", "weighted_rating",
+    per_genre = scored.select("title_id", "weighted_rating",
                               F.explode(distinct_tokens("genres")).alias("genre"))
     ranked = top_k_per_group(per_genre, ["genre"], _order(), k)
-    return ranked.select("genre", "rank", "title_id", "primary_title", "weighted_rating")
+    return _named(spark, base, ranked).select("genre", "rank", "title_id", "primary_title", "weighted_rating")
 
 
 TOP_WEIGHTED_PER_GENRE_SQL = _MOVIES_SCORED + r""",
@@ -89,7 +94,7 @@ def top_weighted_per_decade(spark: SparkSession, base: str, m: float = SMOOTHING
     scored = _scored_movies(spark, base, ["premiered"], m).where(F.col("premiered").isNotNull())
     per_decade = scored.withColumn("decade", bucket_label("premiered"))
     ranked = top_k_per_group(per_decade, ["decade"], _order(), k)
-    return ranked.select("decade", "rank", "title_id", "primary_title", "weighted_rating")
+    return _named(spark, base, ranked).select("decade", "rank", "title_id", "primary_title", "weighted_rating")
 
 
 TOP_WEIGHTED_PER_DECADE_SQL = _MOVIES_SCORED + """,

@@ -26,6 +26,7 @@ from marquee.operators.reconcile import (
     number_sides,
     numbered_differences,
     numbered_preview,
+    numbered_report,
     numbered_verdict,
     ordered_diff as positions_of,
     reconcile_summary as summarize,
@@ -33,7 +34,7 @@ from marquee.operators.reconcile import (
 )
 from marquee.plans import questions as q
 from marquee.session import new_work_dir
-from marquee.sources.text_sink import delimited_lines, write_lines
+from marquee.sources.text_sink import delimited_lines, format_value, write_lines
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -195,6 +196,53 @@ def answer_judge(spark: SparkSession, base: str, out_dir: str | None = None) ->
     return judge(spark, base, out_dir or new_work_dir(spark, "judge"))
 
 
+def _report_line(df: DataFrame) -> Column:
+    """A row's values joined by ``|``, doubles with six decimals, NULL as empty text."""
+    values = [(F.col(f.name), F.format_string("%.6f", F.col(f.name)) if isinstance(f.dataType, T.DoubleType)
+               else format_value(F.col(f.name), f.dataType)) for f in df.schema.fields]
+    return F.concat_ws("|", *[F.when(c.isNull(), F.lit("")).otherwise(text) for c, text in values])
+
+
+def report_failed_cases(spark: SparkSession, base: str, out_dir: str,
+                        expected_cases: tuple[tuple[int, Query], ...] = AUTHORITATIVE,
+                        actual_cases: tuple[tuple[int, Query], ...] = VARIANT) -> DataFrame:
+    """Both sides of every failed case, position by position, or the error that stopped it.
+
+    Each case is written to its own folder below ``<out_dir>/cases``.  A case whose query fails
+    gives one row at position 0 with the error's text, and the others still run.
+    """
+    actual_by_case = dict(actual_cases)
+
+    def report_case(case: tuple[int, Query]) -> tuple[int, str] | None:
+        case_no, expected_fn = case
+        try:
+            rows = numbered_report(expected_fn(spark, base), actual_by_case[case_no](spark, base),
+                                   _report_line, PREVIEW_ROWS)
+            rows.write.mode("overwrite").parquet(f"{out_dir}/cases/case_no={case_no}")
+        except Exception as error:
+            return case_no, str(error)
+        return None
+
+    errors = [e for e in _each_case(report_case, expected_cases) if e is not None]
+    failed = spark.createDataFrame(errors, "case_no bigint, error string").select(
+        "case_no", F.lit(0).cast("bigint").alias("position"), F.lit(None).cast("string").alias("expected_line"),
+        F.lit(None).cast("string").alias("actual_line"), F.lit(False).alias("in_preview"),
+        F.lit(True).alias("differs"), "error")
+    stopped = {case_no for case_no, _ in errors}
+    for case_no, _ in expected_cases:
+        if case_no not in stopped:
+            rows = spark.read.parquet(f"{out_dir}/cases/case_no={case_no}")
+            if not rows.where("differs").isEmpty():
+                failed = failed.unionByName(rows.select(
+                    F.lit(case_no).cast("bigint").alias("case_no"), "*", F.lit(None).cast("string").alias("error")))
+    return failed
+
+
+def judge_report_tables(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Why the variant answers fail: first rows of both sides, all differences, and errors."""
+    return report_failed_cases(spark, base, out_dir or new_work_dir(spark, "judge_report"))
+
+
 def reconcile_summary(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Totals of the judged comparison: cases, passed and failed."""
     return summarize(answer_judge(spark, base, out_dir))

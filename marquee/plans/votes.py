@@ -11,7 +11,7 @@ map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import bayes_score, normalize_client, percentage, utc_day, valid_score, week_start
@@ -81,6 +81,16 @@ def current_votes(clean: DataFrame) -> DataFrame:
                     "n_votes"))
 
 
+def latest_scores(votes: DataFrame) -> DataFrame:
+    """The score of each user's current vote per title, straight from the raw log.
+
+    Copies of an event cannot change a maximum, so the log is not deduplicated first.
+    """
+    latest = F.max(F.struct("voted_at", "vote_id", "score")).alias("_w")
+    return (votes.where(valid_score("score")).groupBy("user_id", "title_id").agg(latest)
+            .select("user_id", "title_id", F.col("_w.score").alias("score")))
+
+
 def current_user_votes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Write the current-vote table keyed by (user_id, title_id) to ``<out>/current``; return it."""
     out = out_dir or new_work_dir(spark, "current_user_votes")
@@ -97,6 +107,11 @@ current AS (SELECT user_id, title_id, vote_id, score, voted_at, n_votes FROM (
 CURRENT_USER_VOTES_SQL = f"WITH {_CURRENT_SQL}\nSELECT * FROM current"
 
 
+def _mean_rating() -> Column:
+    """``score_sum / votes`` to one decimal, halves away from zero, from the exact integers."""
+    return F.expr("(20 * score_sum + votes) div (2 * votes)").cast("double") / F.lit(10.0)
+
+
 def ratings_of(current: DataFrame) -> DataFrame:
     """Mean rating and vote count per title from current votes.
 
@@ -105,14 +120,13 @@ def ratings_of(current: DataFrame) -> DataFrame:
     """
     per_title = current.groupBy("title_id").agg(F.count(F.lit(1)).alias("votes"),
                                                  F.sum("score").cast("bigint").alias("score_sum"))
-    rating = F.expr("(20 * score_sum + votes) div (2 * votes)").cast("double") / F.lit(10.0)
-    return per_title.select("title_id", rating.alias("rating"), "votes", "score_sum",
+    return per_title.select("title_id", _mean_rating().alias("rating"), "votes", "score_sum",
                             (F.col("score_sum").cast("double") / F.col("votes")).alias("mean_score"))
 
 
 def ratings_from_votes(spark: SparkSession, base: str) -> DataFrame:
     """Each title's rating and vote count recomputed from users' current votes."""
-    return ratings_of(current_votes(clean_events(read_table(spark, base, "user_votes"))))
+    return ratings_of(latest_scores(read_table(spark, base, "user_votes")))
 
 
 _FROM_VOTES_SQL = _CURRENT_SQL + """,
@@ -124,6 +138,41 @@ from_votes AS (SELECT title_id, CAST((20 * sum(score) + count(*)) // (2 * count(
 RATINGS_FROM_VOTES_SQL = f"WITH {_FROM_VOTES_SQL}\nSELECT * FROM from_votes"
 
 
+def ratings_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each title's rating and vote count at the end of every month in which it was voted on.
+
+    A user's latest vote up to then counts.  Every month holds only what its votes changed: a
+    voter more, or the difference to the voter's earlier score.  Running totals of these
+    changes give the state, so no month reads the votes of earlier ones again.
+    """
+    month = F.trunc(utc_day("voted_at"), "month").alias("month")
+    monthly = (read_table(spark, base, "user_votes").where(valid_score("score"))
+               .groupBy("title_id", "user_id", month)
+               .agg(F.max(F.struct("voted_at", "vote_id", "score")).alias("latest")))
+    before = F.lag("latest.score").over(Window.partitionBy("title_id", "user_id").orderBy("month"))
+    changes = (monthly.select("title_id", "month", F.col("latest.score").alias("score"), before.alias("before"))
+               .groupBy("title_id", "month")
+               .agg(F.count_if(F.col("before").isNull()).alias("voters"),
+                    F.sum(F.col("score") - F.coalesce("before", F.lit(0))).alias("change")))
+    so_far = Window.partitionBy("title_id").orderBy("month")
+    return (changes.select("title_id", "month", F.sum("voters").over(so_far).alias("votes"),
+                           F.sum("change").over(so_far).alias("score_sum"))
+            .select("title_id", "month", _mean_rating().alias("rating"), "votes", "score_sum"))
+
+
+RATINGS_HISTORY_SQL = f"""WITH {_CLEAN_SQL},
+dated AS (SELECT *, CAST(date_trunc('month', timezone('UTC', voted_at)) AS DATE) AS month FROM clean),
+months AS (SELECT DISTINCT title_id, month FROM dated),
+state AS (SELECT m.title_id, m.month, d.score,
+                 row_number() OVER (PARTITION BY m.title_id, m.month, d.user_id
+                                    ORDER BY d.voted_at DESC, d.vote_id DESC) AS rn
+          FROM months m JOIN dated d ON d.title_id = m.title_id AND d.month <= m.month)
+SELECT title_id, month, CAST((20 * sum(score) + count(*)) // (2 * count(*)) AS DOUBLE) / 10 AS rating,
+       count(*) AS votes, CAST(sum(score) AS BIGINT) AS score_sum
+FROM state WHERE rn = 1 GROUP BY title_id, month
+"""
+
+
 def merge_ratings(published: DataFrame, from_votes: DataFrame) -> DataFrame:
     """Published ratings with the current votes folded in, one row per title.
 
@@ -254,6 +303,36 @@ FROM e GROUP BY 1
 """
 
 
+def arrivals_for_closed_days(clean: DataFrame) -> DataFrame:
+    """Per UTC day of arrival: events, those cast on earlier days, and what rewriting these days touches.
+
+    ``closed_days`` counts the earlier days that got events and ``stored_events`` the events
+    they already held.  The log is first reduced to counts per day of casting and arrival.
+    """
+    counts = clean.groupBy(utc_day("received_at").alias("batch_day"), utc_day("voted_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("day").orderBy("batch_day").rowsBetween(Window.unboundedPreceding, -1)
+    late = F.col("day") < F.col("batch_day")
+    return (counts.withColumn("held", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+            .groupBy("batch_day").agg(
+                F.sum("n").alias("events"),
+                F.sum(F.when(late, F.col("n")).otherwise(0)).alias("late_events"),
+                F.count_if(late).alias("closed_days"),
+                F.sum(F.when(late, F.col("held")).otherwise(0)).alias("stored_events")))
+
+
+ARRIVALS_FOR_CLOSED_DAYS_SQL = f"""WITH {_CLEAN_SQL},
+e AS (SELECT CAST(timezone('UTC', received_at) AS DATE) AS batch_day, {_DAY} AS day FROM clean),
+closed AS (SELECT DISTINCT batch_day, day FROM e WHERE day < batch_day),
+held AS (SELECT c.batch_day, count(*) AS stored FROM closed c
+         JOIN e ON e.day = c.day AND e.batch_day < c.batch_day GROUP BY 1)
+SELECT e.batch_day, count(*) AS events, count(*) FILTER (WHERE e.day < e.batch_day) AS late_events,
+       count(DISTINCT e.day) FILTER (WHERE e.day < e.batch_day) AS closed_days,
+       coalesce(any_value(held.stored), 0) AS stored_events
+FROM e LEFT JOIN held ON held.batch_day = e.batch_day GROUP BY e.batch_day
+"""
+
+
 def votes_by_client(spark: SparkSession, base: str) -> DataFrame:
     """Events, valid events and mean valid score per normalised client."""
     events = distinct_events(read_table(spark, base, "user_votes"))
@@ -344,7 +423,7 @@ FROM o WHERE n_votes >= 2 GROUP BY user_id, title_id
 
 def score_distribution_by_type(spark: SparkSession, base: str) -> DataFrame:
     """Current scores per title type and their share of the type's current votes."""
-    current = current_votes(clean_events(read_table(spark, base, "user_votes")))
+    current = latest_scores(read_table(spark, base, "user_votes"))
     # Count per (title, score) before joining: at most ten rows per title reach the join, so a
     # title holding a large share of all votes no longer skews it.
     per_title = current.groupBy("title_id", "score").agg(F.count(F.lit(1)).alias("_n"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import MISSING_MARKER, tokens
+from marquee.plans.votes import arrivals_for_closed_days
 from marquee.session import new_work_dir
 from marquee.sources.catalogue import read_table
 from marquee.streaming import votes as sv
@@ -67,11 +68,23 @@ def stream_ratings_refresh(spark: SparkSession, base: str, out_dir: str | None =
     return sv.refreshed_ratings(read_table(spark, base, "ratings"), f"{out}/current")
 
 
+def vote_stream_lateness_report(spark: SparkSession, base: str, out_dir: str | None = None,
+                                source: str | None = None, file_glob: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per day of arrival, the streamed votes for days already closed and what rewriting those days touches.
+
+    The report is worked out from the clean log, so it does not depend on how the stream was cut.
+    """
+    return arrivals_for_closed_days(stream_vote_log_clean(
+        spark, base, out_dir or new_work_dir(spark, "vote_stream_lateness"), source, file_glob,
+        max_files_per_trigger))
+
+
 def _daily(spark: SparkSession, base: str, out: str, source: str | None, file_glob: str | None,
-           max_files: int | None) -> None:
+           max_files: int | None, trending: bool) -> None:
     sv.prepare(spark)
     sv.run_stream(_votes(spark, base, source, file_glob, max_files),
-                  sv.daily_sink(f"{out}/log", f"{out}/windows", f"{out}/trending"),
+                  sv.daily_sink(f"{out}/log", f"{out}/windows", f"{out}/trending" if trending else None),
                   f"{out}/checkpoint", "daily_title_votes")
 
 
@@ -80,7 +93,7 @@ def stream_daily_title_votes(spark: SparkSession, base: str, out_dir: str | None
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Valid votes and score sums per (UTC day of casting, title), late events included."""
     out = out_dir or new_work_dir(spark, "stream_daily_title_votes")
-    _daily(spark, base, out, source, file_glob, max_files_per_trigger)
+    _daily(spark, base, out, source, file_glob, max_files_per_trigger, trending=False)
     return spark.read.parquet(f"{out}/windows").select("day", "title_id", "votes", "score_sum")
 
 
@@ -89,7 +102,7 @@ def stream_trending_daily(spark: SparkSession, base: str, out_dir: str | None =
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """The ten most voted titles of each UTC day, maintained from the daily windows."""
     out = out_dir or new_work_dir(spark, "stream_trending_daily")
-    _daily(spark, base, out, source, file_glob, max_files_per_trigger)
+    _daily(spark, base, out, source, file_glob, max_files_per_trigger, trending=True)
     return spark.read.parquet(f"{out}/trending").select("day", "rank", "title_id", "votes")
 
 

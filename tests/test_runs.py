@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from marquee.plans import ingest, runs
+from marquee.plans import ingest, records, runs
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -15,6 +15,7 @@ CASES = [
     (runs.diff_preview, runs.DIFF_PREVIEW_SQL),
     (runs.results_export, runs.RESULTS_EXPORT_SQL),
     (ingest.catalogue_ingest, ingest.CATALOGUE_INGEST_SQL),
+    (records.catalogue_records, records.CATALOGUE_RECORDS_SQL),
 ]
 
 
@@ -80,6 +81,32 @@ def test_judge_counts_a_failing_query_as_failed(spark, data_dir, tmp_path):
     assert rows == {1: True, 2: False}
 
 
+def test_report_shows_differences_and_errors(spark, tmp_path):
+    def table(*rows):
+        return lambda spark_, base_: spark_.createDataFrame(rows, "name string, score double").coalesce(1)
+
+    def broken(spark_, base_):
+        return spark_.read.parquet(f"{tmp_path}/no_such_table")
+
+    # Made-up answers: case 1 agrees but for white space, case 2 differs once and lacks a row, case 3 fails.
+    expected = ((1, table(("a  b", 1.5))), (2, table(("x  y", 1.0), (" ", None), ("z", None), ("w", 2.0))), (3, broken))
+    actual = ((1, table(("a b ", 1.5))), (2, table(("x y", 1.0), ("z", 0.1234567))), (3, table(("q", 1.0))))
+    got = runs.report_failed_cases(spark, "", str(tmp_path / "report"), expected, actual)
+    rows = {(r["case_no"], r["position"]): r for r in got.collect()}
+    assert sorted(rows) == [(2, 1), (2, 2), (2, 3), (3, 0)]
+    assert tuple(rows[2, 1])[2:] == ("x  y|1.000000", "x y|1.000000", True, False, None)
+    assert tuple(rows[2, 2])[2:] == ("z|", "z|0.123457", True, True, None)
+    assert tuple(rows[2, 3])[2:] == ("w|2.000000", None, True, True, None)
+    assert tuple(rows[3, 0])[2:6] == (None, None, False, True) and "no_such_table" in rows[3, 0]["error"]
+
+
+def test_report_agrees_with_the_judge(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    verdicts = {r["case_no"]: r["first_mismatch"] for r in runs.answer_judge(spark, base).collect() if not r["passed"]}
+    report = runs.judge_report_tables(spark, base).where("differs").groupBy("case_no").agg({"position": "min"})
+    assert {r[0]: r[1] for r in report.collect()} == verdicts
+
+
 def test_normalized_lines_are_stable(spark, data_dir, tmp_path):
     base = os.path.join(data_dir, "sf0.001")
     once = runs.result_text_normalize(spark, base, str(tmp_path / "a"))
@@ -103,6 +130,18 @@ def test_ingest_rejects_a_changed_schema(spark, tmp_path):
         ingest.check_schema(spark, str(folder), "ratings")
 
 
+@pytest.mark.parametrize("odd_part", ["title_id string, rating double, votes bigint, source string",
+                                      "title_id string, rating double, votes string"])
+def test_ingest_checks_every_part_file(spark, tmp_path, odd_part):
+    # Made-up ratings table in two parts, of which the second has a column too many or of another type.
+    path = str(tmp_path / "ratings.parquet")
+    spark.createDataFrame([("tt1", 7.5, 12)], "title_id string, rating double, votes bigint").write.parquet(path)
+    ingest.check_schema(spark, str(tmp_path), "ratings")
+    spark.createDataFrame([], odd_part).coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(ingest.SchemaMismatch):
+        ingest.check_schema(spark, str(tmp_path), "ratings")
+
+
 @pytest.mark.parametrize("fn,sql", [(runs.answer_set_run, runs.ANSWER_SET_RUN_SQL),
                                     (runs.variant_set_run, runs.VARIANT_SET_RUN_SQL)],
                          ids=["answer_set_run", "variant_set_run"])

@@ -39,6 +39,7 @@ CASES = [
     (jobs.stream_ratings_refresh, v.RATINGS_MERGE_SQL),
     (jobs.stream_daily_title_votes, jobs.STREAM_DAILY_TITLE_VOTES_SQL),
     (jobs.stream_trending_daily, jobs.STREAM_TRENDING_DAILY_SQL),
+    (jobs.vote_stream_lateness_report, v.ARRIVALS_FOR_CLOSED_DAYS_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ CASES = [
     (v.vote_log_dedupe, v.VOTE_LOG_DEDUPE_SQL),
     (v.current_user_votes, v.CURRENT_USER_VOTES_SQL),
     (v.ratings_from_votes, v.RATINGS_FROM_VOTES_SQL),
+    (v.ratings_history, v.RATINGS_HISTORY_SQL),
     (v.ratings_merge, v.RATINGS_MERGE_SQL),
     (v.ratings_reconcile, v.RATINGS_RECONCILE_SQL),
     (v.daily_vote_totals, v.DAILY_VOTE_TOTALS_SQL),
