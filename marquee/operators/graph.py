@@ -10,6 +10,8 @@ that a lost executor costs at most one round of recomputation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,25 +31,22 @@ def hop_distances(edges: DataFrame, sources: DataFrame, member: str, item: str,
     """
     checkpoint_root(edges.sparkSession)
     links = _edges(edges, member, item).persist()
-    reached = (sources.select(member).where(F.col(member).isNotNull()).distinct()
-               .withColumn(distance, F.lit(0).cast("bigint")).checkpoint())
-    frontier = reached.select(member)
-    seen_items = links.select(item).limit(0).checkpoint()
-    hops = 0
-    while max_hops is None or hops < max_hops:
+    frontier = sources.select(member).where(F.col(member).isNotNull()).distinct().checkpoint()
+    items = links.select(item).limit(0)
+    hops = [frontier]
+    while max_hops is None or len(hops) <= max_hops:
+        # An item next to the frontier is new or led to it; a member of a new item is new or in
+        # the frontier.  So each hop is compared with the one before it only.
         items = (links.join(frontier, member, "left_semi").select(item).distinct()
-                 .join(seen_items, item, "left_anti")).checkpoint()
-        if items.isEmpty():
-            break
-        seen_items = seen_items.unionByName(items).checkpoint()
-        hops += 1
+                 .join(items, item, "left_anti")).checkpoint()
         frontier = (links.join(items, item, "left_semi").select(member).distinct()
-                    .join(reached, member, "left_anti")).checkpoint()
+                    .join(frontier, member, "left_anti")).checkpoint()
         if frontier.isEmpty():
             break
-        reached = reached.unionByName(frontier.withColumn(distance, F.lit(hops).cast("bigint"))).checkpoint()
+        hops.append(frontier)
     links.unpersist()
-    return reached
+    return reduce(DataFrame.unionByName, [
+        hop.withColumn(distance, F.lit(n).cast("bigint")) for n, hop in enumerate(hops)])
 
 
 def connected_components(edges: DataFrame, member: str, item: str, component: str = "component",

@@ -14,14 +14,16 @@ def build_session(app_name: str = "marquee", master: str | None = None,
 
     Adaptive execution is on so that joins whose build side turns out small
     at run time become broadcast joins, skewed shuffle partitions are split,
-    and small shuffle partitions are coalesced.  Timestamps are read and
-    written in UTC.
+    and small shuffle partitions are coalesced.  Spark deletes a checkpoint
+    once nothing refers to it, so graph walks do not fill the shared folder.
+    Timestamps are read and written in UTC.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)

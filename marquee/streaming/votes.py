@@ -72,14 +72,17 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Replace only the partitions present in ``df``; one writer task per partition value."""
-    (df.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace only the partitions present in ``df``; a large partition value has several writers."""
+    (df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
 
 def _append_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Append ``df``, grouping rows by partition value so each batch adds few files."""
-    df.repartition(partition).write.mode("append").partitionBy(partition).parquet(path)
+    """Append ``df`` grouped by partition value, so each batch adds few files.
+
+    Adaptive execution splits a value that holds much of the batch among several writers.
+    """
+    df.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
 
 
 def _keys_of(df: DataFrame, col: str) -> list:

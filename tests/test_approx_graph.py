@@ -80,9 +80,17 @@ def test_frequent_items_with_a_hot_key(spark):
     # Made-up keys: one key holds a third of the rows, the rest are spread thin.
     rows = [("hot",)] * 3000 + [(f"k{i % 2500}",) for i in range(6000)]
     df = spark.createDataFrame(rows, "key string").repartition(7)
-    got = {r["key"]: r["est"] for r in frequent_items(df, "key", 0.01, 0.001).collect()}
-    assert set(got) == {"hot"}
-    assert abs(got["hot"] - 3000) <= 9
+    got = {r["key"]: r["est"] for r in frequent_items(df, "key", 0.01).collect()}
+    assert got == {"hot": 3000}
+
+
+def test_distances_along_a_chain(spark):
+    from marquee.operators.graph import hop_distances
+    # Made-up chain p0 - t0 - p1 - t1 - ... with a shortcut from p0 to p4 and a person apart.
+    edges = [(f"p{i + d}", f"t{i}") for i in range(6) for d in (0, 1)] + [("p0", "s"), ("p4", "s"), ("q", "u")]
+    walk = hop_distances(spark.createDataFrame(edges, "p string, t string"),
+                         spark.createDataFrame([("p0",)], "p string"), "p", "t")
+    assert dict(map(tuple, walk.collect())) == {"p0": 0, "p1": 1, "p4": 1, "p2": 2, "p3": 2, "p5": 2, "p6": 3}
 
 
 def _credits(base):

@@ -132,3 +132,18 @@ def test_replay_check_reads_only_the_batch_days(spark, data_dir, tmp_path, capsy
     first_day.join(seen, "vote_id", "left_anti").explain()
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(day" in plan and "2019-01-01" in plan
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
+    from marquee.streaming.votes import _append_partitions
+    # Made-up events, all of one day.
+    rows = spark.range(400_000).selectExpr("id AS vote_id", "uuid() AS client", "DATE'2024-01-01' AS day").repartition(8)
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
+    try:
+        _append_partitions(rows, str(tmp_path / "log"), "day")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    files = [f for f in os.listdir(tmp_path / "log" / "day=2024-01-01") if f.startswith("part-")]
+    assert len(files) > 1
+    assert spark.read.parquet(str(tmp_path / "log")).count() == 400_000
