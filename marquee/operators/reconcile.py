@@ -225,17 +225,6 @@ def numbered_report(expected: DataFrame, actual: DataFrame, line: Callable[[Data
             .where("in_preview OR differs"))
 
 
-def positional_verdict(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """One row comparing two ordered results position by position.
-
-    Text is compared after white-space normalisation and rows that are blank
-    after it are ignored.  Columns are matched by position; values of
-    different types compare by their text form.  Returns ``passed``,
-    ``expected_rows``, ``actual_rows`` and ``first_mismatch``.
-    """
-    return numbered_verdict(*number_sides(expected, actual))
-
-
 def reconcile_summary(verdicts: DataFrame, passed: str = "passed") -> DataFrame:
     """Totals of a comparison run: cases, passed and failed (a NULL verdict fails)."""
     return verdicts.agg(F.count(F.lit(1)).alias("total"),

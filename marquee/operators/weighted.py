@@ -51,7 +51,7 @@ def score_candidates(candidates: DataFrame, prior: Column, m: float, rating: str
 
 
 def weighted_rank(items: DataFrame, ratings: DataFrame, key: str, where: Column | None,
-                  m: float = 25000.0, k: int | None = 250, rating: str = "rating",
+                  m: float = 25000.0, k: int = 250, rating: str = "rating",
                   votes: str = "votes", score_name: str = "weighted_rating",
                   labels: list[str] | None = None) -> DataFrame:
     """The best ``k`` rated items passing ``where`` by Bayesian score, ties by key.
@@ -60,14 +60,11 @@ def weighted_rank(items: DataFrame, ratings: DataFrame, key: str, where: Column
     over exactly those candidates.  The prior and the scores join the same
     key-only inputs, so Spark shuffles each input once and reuses it; the
     ``labels`` columns of ``items`` are looked up for the ``k`` winners only.
-    ``k=None`` returns every scored candidate, unsorted.
     """
     chosen = items.where(where) if where is not None else items
     cand = chosen.select(key).join(ratings.select(key, rating, votes), key, "inner")
     prior = cand.agg(weighted_mean(rating, votes)).scalar()
     scored = score_candidates(cand, prior, m, rating, votes, score_name)
-    if k is None:
-        return scored.join(items.select(key, *(labels or [])), key) if labels else scored
     order = [F.col(score_name).desc(), F.col(key).asc()]
     top = top_k(scored, order, k)
     if not labels:

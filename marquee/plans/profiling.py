@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,36 +96,23 @@ _BLANK = r"(?U)^\s*$"
 def column_null_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per column of the six tables: rows, NULLs, blank text, markers and distinct values.
 
-    Every table is unpivoted to (column, value-as-text) and counted per
-    distinct value in one partial aggregate; the per-column figures are a
-    second, tiny aggregate.  Text forms of numbers and timestamps are
-    one-to-one, so distinct counts are exact.
+    Each table is aggregated once, on its stored types; the row of figures is then turned into
+    one row per column.  Blanks and markers are NULL for columns that hold no text.
     """
-    parts = []
-    for table in CATALOGUE_TABLES:
-        df = read_table(spark, base, table)
-        cells = [F.struct(F.lit(f.name).alias("column_name"),
-                          F.col(f.name).cast("string").alias("value"),
-                          F.lit(isinstance(f.dataType, T.StringType)).alias("is_text"))
-                 for f in df.schema.fields]
-        melted = df.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*")
-        per_value = melted.groupBy("column_name", "is_text", "value").agg(F.count(F.lit(1)).alias("_n"))
-        v = F.col("value")
-        text = F.col("is_text")
-        profile = per_value.groupBy("column_name", "is_text").agg(
-            F.sum("_n").cast("bigint").alias("total_rows"),
-            F.coalesce(F.sum(F.when(v.isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_count"),
-            F.coalesce(F.sum(F.when(v.rlike(_BLANK), F.col("_n"))), F.lit(0)).cast("bigint").alias("_blank"),
-            F.coalesce(F.sum(F.when(v == F.lit(MISSING_MARKER), F.col("_n"))), F.lit(0))
-            .cast("bigint").alias("_marker"),
-            F.count(v).cast("bigint").alias("distinct_values"),
-        )
-        parts.append(profile.select(
-            F.lit(table).alias("table_name"), "column_name", "total_rows", "null_count",
-            F.when(text, F.col("_blank")).cast("bigint").alias("blank_count"),
-            F.when(text, F.col("_marker")).cast("bigint").alias("marker_count"),
-            "distinct_values"))
-    return _union(parts)
+    def figures(field: T.StructField) -> Column:
+        value, rows = F.col(field.name), F.count(F.lit(1))
+        no_text = F.lit(None).cast("bigint")
+        is_text = isinstance(field.dataType, T.StringType)
+        return F.struct(
+            F.lit(field.name).alias("column_name"), rows.alias("total_rows"),
+            (rows - F.count(value)).alias("null_count"),
+            (F.count_if(value.rlike(_BLANK)) if is_text else no_text).alias("blank_count"),
+            (F.count_if(value == F.lit(MISSING_MARKER)) if is_text else no_text).alias("marker_count"),
+            F.count_distinct(value).alias("distinct_values"))
+
+    return _union([
+        read_table(spark, base, table).agg(F.array(*[figures(f) for f in SCHEMAS[table].fields]).alias("columns"))
+        .select(F.lit(table).alias("table_name"), F.inline("columns")) for table in CATALOGUE_TABLES])
 
 
 def _profile_sql(table: str, field: T.StructField) -> str:

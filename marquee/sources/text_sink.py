@@ -57,19 +57,12 @@ def line_column(df: DataFrame, sep: str = "|") -> Column:
     return F.concat_ws(sep, *parts)
 
 
-def delimited_lines(df: DataFrame, order: list[Column] | None = None, sep: str = "|",
-                    positions: str | None = None) -> DataFrame:
+def delimited_lines(df: DataFrame, order: list[Column] | None = None, sep: str = "|") -> DataFrame:
     """``(line_no, line)`` for every row of ``df``, numbered in result order.
 
     ``order`` is the result's total order; ``None`` keeps the order ``df``
-    already has (a result ending in a sort or a top-k).  When the caller
-    already holds a dense 1-based position column, pass its name as
-    ``positions`` instead.
+    already has (a result ending in a sort or a top-k).
     """
-    if positions is not None:
-        data = df.drop(positions)
-        return df.select(F.col(positions).cast("bigint").alias("line_no"),
-                         line_column(data, sep).alias("line"))
     numbered = index_rows(df, order, "line_no")
     data_cols = [c for c in numbered.columns if c != "line_no"]
     return numbered.select("line_no", line_column(numbered.select(*data_cols), sep).alias("line"))
