@@ -95,8 +95,9 @@ def mix_documents(documents: DataFrame, id_column: str = "doc_id", text_column:
                   source_column: str = "source", **options) -> DataFrame:
     """The mixture itself: every document as often as it is taken, with all its columns."""
     checkpoint_root(documents.sparkSession)
-    sized = documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{source_column}`").alias("source"),
-                             word_count(F.col(f"`{text_column}`")).alias("_words")).checkpoint()
-    plan = _plan(sized, "id", "source", **options)
-    return (_beside(documents, plan, source_column)
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), _copies(id_column)))).select(*[f"`{c}`" for c in documents.columns]))
+    # The row travels as one value, so that no column of it can clash with the plan's.
+    rows = documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{source_column}`").alias("source"),
+                            F.struct("*").alias("row"))
+    sized = rows.select("id", "source", word_count(F.col(f"row.`{text_column}`")).alias("_words")).checkpoint()
+    return (_beside(rows, _plan(sized, "id", "source", **options), "source")
+            .select("row", F.explode(F.array_repeat(F.lit(1), _copies("id")))).select("row.*"))

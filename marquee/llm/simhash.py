@@ -301,6 +301,7 @@ def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
     checkpoint_root(documents.sparkSession)
     rows = _grouped(documents, id_column, text_column, shingle, distance)
     kept = (rows.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first"))
-            .select(F.col("first.key").alias("_kept_key")))
-    keyed = documents.withColumn("_kept_key", F.xxhash64(f"`{id_column}`", f"`{text_column}`"))
-    return keyed.join(kept, "_kept_key", "left_semi").dropDuplicates(["_kept_key"]).drop("_kept_key")
+            .select(F.col("first.key").alias("key")))
+    # The row travels as one value, so that no column of it can clash with the key.
+    keyed = documents.select(F.xxhash64(f"`{id_column}`", f"`{text_column}`").alias("key"), F.struct("*").alias("row"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

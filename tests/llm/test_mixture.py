@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.llm.mixture import WEIGHTS, mix_documents, mixture_counts
 
@@ -56,3 +57,14 @@ def test_many_even_sources(documents):
     want = plain_targets({f"s{i:02d}": 400 for i in range(20)})
     for r in mixture_counts(documents(rows)).collect():
         assert r.target == pytest.approx(want[f"s{r.doc_id % 20:02d}"])
+
+
+def test_columns_named_like_the_plan_survive(documents):
+    table = documents([(i, "some words", "web") for i in range(40)])
+    for name in ("id", "row", "col", "_source", "_size", "_copies", "_rest", "_seed"):
+        table = table.withColumn(name, F.col("doc_id"))
+    mixed = mix_documents(table)
+    assert mixed.columns == table.columns
+    rows = mixed.collect()
+    assert abs(len(rows) - 60) <= 5
+    assert all(r._size == r._copies == r.row == r.doc_id for r in rows)

@@ -79,3 +79,12 @@ def test_documents_nulls_copies_and_repeated_rows(documents):
     assert kept.columns == table.columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 2, 3, 9]
     assert simhash.near_duplicate_groups(documents([])).count() == 0
+
+
+def test_dropping_copies_keeps_columns_named_like_its_own(documents):
+    table = documents([(1, "one text of words"), (2, "one text of words"), (3, "something else entirely here")])
+    for name in ("id", "key", "row", "root", "fingerprint"):
+        table = table.withColumn(name, table["doc_id"])
+    kept = simhash.drop_near_duplicates(table)
+    assert kept.columns == table.columns
+    assert sorted((r.doc_id, r.key, r.row) for r in kept.collect()) == [(1, 1, 1), (3, 3, 3)]
