@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,19 +116,24 @@ def _features(words: Words) -> np.ndarray:
     return np.stack([part % np.uint64(FEATURES) for part in parts], axis=1).astype(np.int64)
 
 
-def _fit(rows: np.ndarray, target: np.ndarray, rounds: int = 200) -> np.ndarray:
-    """Logistic regression on feature shares by gradient descent with momentum; the last weight is the constant."""
-    used = np.flatnonzero(rows.any(axis=0))
-    table = np.concatenate([np.sqrt(rows[:, used]), np.ones((len(rows), 1), np.float32)], axis=1)
+def _fit(slots: np.ndarray, shares: np.ndarray, owner: np.ndarray, target: np.ndarray, rounds: int = 200) -> np.ndarray:
+    """Logistic regression on feature shares by gradient descent with momentum; the last weight is the constant.
+
+    The text ``owner[i]`` has the share ``shares[i]`` of the feature ``slots[i]``.
+    """
+    used, column = np.unique(slots, return_inverse=True)
+    table = np.zeros((len(target), len(used) + 1), np.float32)
+    table[owner, column] = np.sqrt(shares, dtype=np.float32)
+    table[:, -1] = 1
     target = target.astype(np.float32)
     fitted = np.zeros(table.shape[1], np.float32)
     speed = np.zeros_like(fitted)
     for _ in range(rounds):
         error = 1 / (1 + np.exp(-np.clip(table @ fitted, -30, 30))) - target
-        speed = np.float32(0.9) * speed - np.float32(2) * (error @ table / np.float32(max(len(rows), 1)))
+        speed = np.float32(0.9) * speed - np.float32(2) * (error @ table / np.float32(max(len(table), 1)))
         fitted += speed
-    weights = np.zeros(rows.shape[1] + 1, np.float32)
-    weights[np.append(used, rows.shape[1])] = fitted
+    weights = np.zeros(FEATURES + 1, np.float32)
+    weights[np.append(used, FEATURES).astype(np.int64)] = fitted
     return weights
 
 
@@ -173,14 +179,16 @@ def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's vote pattern, the features that it has and their shares."""
     for batch in batches:
         for block in text_blocks(batch, size=_BLOCK_BYTES):
             words = find_words(block.column("text"))
             features, patterns = _features(words), vote_patterns(words)
-            rows = [np.bincount(features[a:b].ravel(), minlength=FEATURES) / max(1, 3 * (b - a))
-                    for a, b in zip(words.first, words.first[1:])]
-            yield pa.RecordBatch.from_pydict({"pattern": pa.array(patterns), "shares": pa.array(
-                [row.astype(np.float16).tobytes() for row in rows], pa.binary())})
+            found = [np.unique(features[a:b], return_counts=True) for a, b in zip(words.first, words.first[1:])]
+            yield pa.RecordBatch.from_pydict({
+                "pattern": pa.array(patterns),
+                "slots": pa.array([slots.astype(np.uint16).tobytes() for slots, _ in found], pa.binary()),
+                "shares": pa.array([(times / max(1, times.sum())).astype(np.float16).tobytes() for _, times in found], pa.binary())})
 
 
 def train(documents: DataFrame, text_column: str = "text", sample: int = 4000) -> QualityModel:
@@ -198,9 +206,10 @@ def train(documents: DataFrame, text_column: str = "text", sample: int = 4000) -
     share = int(1_000_000 * min(1.0, sample / max(1, counts.sum())))
     chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).where("text is not null")
     # Copies of one text share its hash; the limit holds when a text with many copies is chosen.
-    rows = chosen.mapInArrow(_training_rows, "pattern long, shares binary").limit(2 * sample).toArrow()
-    shares = np.frombuffer(b"".join(rows["shares"].to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32)
-    return QualityModel(_fit(shares, posteriors[np.asarray(rows["pattern"], np.int64)]), posteriors)
+    rows = chosen.mapInArrow(_training_rows, "pattern long, slots binary, shares binary").limit(2 * sample).toArrow()
+    slots, shares = (np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (("slots", np.uint16), ("shares", np.float16)))
+    owner = np.repeat(np.arange(len(rows)), np.asarray(pc.binary_length(rows["slots"])) // 2)
+    return QualityModel(_fit(slots, shares, owner, posteriors[np.asarray(rows["pattern"], np.int64)]), posteriors)
 
 
 def judge_quality(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
