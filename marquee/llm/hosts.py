@@ -10,7 +10,7 @@ with the unwanted ones gain weight as well.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import log
 
 import numpy as np
@@ -18,6 +18,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
+
+from marquee.session import checkpoint_root
 
 #: Words that name subjects unwanted in a training corpus.
 UNWANTED = (
@@ -31,7 +34,6 @@ _COMMON = ("best", "buy", "farm", "free", "game", "games", "hot", "live", "mail"
 SLOTS = 1 << 16
 _LONGEST = 24
 _SMOOTHING = 0.1
-_REMEMBERED = 100_000
 _TOKENS = re.compile(r"[^\W\d_]+|\d+")
 
 
@@ -56,39 +58,43 @@ def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
     return found
 
 
-def word_counts(pages: DataFrame, html_column: str = "html", vocabulary: int = 50_000) -> dict[str, int]:
-    """The pages' most frequent words and how often they occur; ``vocabulary`` bounds their number."""
+def word_counts(pages: DataFrame, html_column: str = "html") -> DataFrame:
+    """Every ``word`` of the pages' texts and its ``count``."""
     text = F.regexp_replace(F.lower(F.col(f"`{html_column}`")), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
     words = pages.select(F.explode(F.split(text, r"[^\p{L}]+")).alias("word")).where(F.length("word").between(2, _LONGEST))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(vocabulary).collect()
-    return {row["word"]: row["count"] for row in top}
+    return words.groupBy("word").count()
+
+
+def _names(text: str) -> list[str]:
+    """The unbroken names in a host or path; numbers count as one word."""
+    return ["0" if token.isdigit() else token for token in _TOKENS.findall(text.lower())]
 
 
 class Segmenter:
-    """Splits concatenated names into their most probable words."""
+    """Splits concatenated names into their most probable words.
 
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) + 1
+    ``counts`` may hold a part of the words only; ``total`` and ``distinct`` then tell how many words
+    there are in all, and how many different ones that are not in ``counts``.
+    """
+
+    def __init__(self, counts: dict[str, int], total: int | None = None, distinct: int = 0):
+        total = (sum(counts.values()) if total is None else total) + 1
         known = dict.fromkeys(UNWANTED + _COMMON, max(10, total // 10_000))
         for word, count in counts.items():
             known[word] = max(known.get(word, 0), count)
-        self._cost = {word: log(total + 10_000 * len(known)) - log(count) for word, count in known.items()}
+        self._base = log(total + 10_000 * (len(known) + distinct))
+        self._cost = {word: self._base - log(count) for word, count in known.items()}
         # A stretch of unknown letters costs more than any word, and more the longer it is.
-        self._unknown = log(total + 10_000 * len(known)) + 3
-        self._known: dict[str, tuple[str, ...]] = {}
-
-    def split(self, name: str) -> tuple[str, ...]:
-        """The most probable words of one name."""
-        if name not in self._known:
-            if len(self._known) >= _REMEMBERED:
-                self._known.clear()
-            self._known[name] = self._search(name)
-        return self._known[name]
-
-    def _search(self, name: str) -> tuple[str, ...]:
+        self._unknown = self._base + 3
+
+    def split(self, name: str, counts: Iterable[tuple[str, int]] = ()) -> tuple[str, ...]:
+        """The most probable words of one name; ``counts`` has words in it that the segmenter does not hold."""
+        return self._search(name, {word: self._base - log(count) for word, count in counts} | self._cost)
+
+    def _search(self, name: str, cost: dict[str, float]) -> tuple[str, ...]:
         best: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(name) + 1):
-            options = [(best[start][0] + self._cost.get(name[start:end], self._unknown + 2 * (end - start)), start)
+            options = [(best[start][0] + cost.get(name[start:end], self._unknown + 2 * (end - start)), start)
                        for start in range(max(0, end - _LONGEST), end)]
             best.append(min(options))
         words, end = [], len(name)
@@ -100,42 +106,66 @@ class Segmenter:
 
     def tokens(self, host: str, path: str) -> tuple[str, ...]:
         """The words of a host and a path; numbers count as one word."""
-        out: tuple[str, ...] = ()
-        for part in (host, path.lower()):
-            for token in _TOKENS.findall(part):
-                out += ("0",) if token.isdigit() else self.split(token)
-        return out
+        return tuple(word for name in _names(host) + _names(path) for word in self.split(name))
 
 
-def _slots(tokens: tuple[str, ...]) -> list[int]:
-    return [xxhash.xxh32_intdigest(token) % SLOTS for token in tokens]
+def _slot(word: str) -> int:
+    return xxhash.xxh32_intdigest(word) % SLOTS
 
 
-def _count_words(segmenter: Segmenter):
-    unwanted = frozenset(UNWANTED)
+@F.arrow_udf(ArrayType(StringType()))
+def _names_in(texts: pa.Array) -> pa.Array:
+    return pa.array([_names(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+
+
+def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
+    """Split each distinct ``name`` into its most probable words, given the counts of all ``words``.
+
+    Returns ``name``, the ``slots`` of its words and whether one of them is ``unwanted``.  The counts
+    of all parts of a name are looked up by a join, so the number of words has no bound.
+    """
+    fixed = sorted(set(UNWANTED + _COMMON))
+    held = {row["word"]: row["count"] for row in words.where(F.col("word").isin(fixed)).collect()}
+    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    segmenter, unwanted = Segmenter(held, total, distinct - len(held)), frozenset(UNWANTED)
+    parts = F.expr(f"""array_distinct(flatten(transform(sequence(1, length(name) - 1), i ->
+        transform(sequence(2, least({_LONGEST}, length(name) - i + 1)), size -> substr(name, i, size)))))""")
+    known = (names.where("length(name) > 1").select("name", F.explode(parts).alias("word")).join(words.where(~F.col("word").isin(fixed)), "word")
+             .groupBy("name").agg(F.collect_list(F.struct("word", "count")).alias("known")))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SLOTS + 1), np.int64)
         for batch in batches:
-            for host, path in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist()):
-                tokens = segmenter.tokens(host, path)
-                blocked = int(not unwanted.isdisjoint(tokens))
-                np.add.at(counts[blocked], _slots(tokens) + [SLOTS], 1)
-        label, slot = np.nonzero(counts)
-        yield pa.RecordBatch.from_pydict({"label": pa.array(label), "slot": pa.array(slot), "n": pa.array(counts[label, slot])})
-    return rows
+            found = [segmenter.split(name, [(part["word"], part["count"]) for part in known or ()])
+                     for name, known in zip(batch.column("name").to_pylist(), batch.column("known").to_pylist())]
+            yield pa.RecordBatch.from_pydict({
+                "name": batch.column("name"), "slots": pa.array([[_slot(word) for word in name] for name in found], pa.list_(pa.int32())),
+                "unwanted": pa.array([not unwanted.isdisjoint(name) for name in found], pa.bool_())})
+
+    return names.join(known, "name", "left").select("name", "known").mapInArrow(rows, "name string, slots array<int>, unwanted boolean")
+
+
+def address_words(addresses: DataFrame, words: DataFrame) -> DataFrame:
+    """Each distinct ``host`` and ``path``, how often it occurs (``n``), its words' ``slots`` and whether it is an example to block."""
+    named = (addresses.groupBy("host", "path").agg(F.count("*").alias("n"))
+             .withColumn("in_host", _names_in("host")).withColumn("in_path", _names_in("path"))
+             .select("host", "path", "n", F.explode_outer(F.expr(
+                 "concat(transform(in_host, name -> struct(name, true AS of_host)), transform(in_path, name -> struct(name, false AS of_host)))"))
+                 .alias("part")).select("host", "path", "n", "part.*").checkpoint())
+    names = split_names(named.where("name is not null").select("name").distinct(), words)
+    return (named.join(names, "name", "left").groupBy("host", "path", "n")
+            .agg(F.flatten(F.collect_list("slots")).alias("slots"), F.coalesce(F.max(F.col("unwanted")), F.lit(False)).alias("blocked")))
 
 
-def train_word_weights(addresses: DataFrame, segmenter: Segmenter) -> np.ndarray:
+def train_word_weights(examples: DataFrame) -> np.ndarray:
     """Evidence of each word slot for blocking, as log odds; the last weight is the prior.
 
-    ``addresses`` has the columns ``host`` and ``path``.  Words are counted into a fixed number
-    of slots.
+    ``examples`` has the columns ``n``, ``slots`` and ``blocked``.  Words are counted into a fixed
+    number of slots.
     """
     counts = np.zeros((2, SLOTS + 1))
-    found = addresses.mapInArrow(_count_words(segmenter), "label long, slot long, n long").groupBy("label", "slot").agg(F.sum("n").alias("n"))
-    for label, slot, n in found.collect():
-        counts[label, slot] += n
+    slots = F.explode(F.concat("slots", F.array(F.lit(SLOTS))))
+    for blocked, slot, n in examples.select("blocked", slots.alias("slot"), "n").groupBy("blocked", "slot").sum("n").collect():
+        counts[int(blocked), slot] = n
     seen = counts[:, :SLOTS].any(axis=0)
     words = np.log(counts[:, :SLOTS] + _SMOOTHING) - np.log(counts[:, :SLOTS].sum(axis=1, keepdims=True) + _SMOOTHING * (seen.sum() + 1))
     return np.append(np.where(seen, words[1] - words[0], 0.0), log(counts[1, SLOTS] + 1) - log(counts[0, SLOTS] + 1))
@@ -149,18 +179,19 @@ def filter_urls(pages: DataFrame, block: list[str], allow: list[str], id_column:
     zero.  A null address, or one without ``://``, has an empty host and path and is allowed.
     Repeated rows are judged alike.
     """
-    segmenter = Segmenter(word_counts(pages, html_column))
+    checkpoint_root(pages.sparkSession)
     url = F.col(f"`{url_column}`")
     addresses = pages.select(F.col(f"`{id_column}`").alias("id"), host_of(url).alias("host"), path_of(url).alias("path"))
-    weights = train_word_weights(addresses.select("host", "path"), segmenter)
+    examples = address_words(addresses.select("host", "path"), word_counts(pages, html_column).checkpoint()).checkpoint()
+    weights = train_word_weights(examples)
 
     @F.arrow_udf("double")
-    def odds(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([float(weights[_slots(tokens)].sum() + weights[-1]) if (tokens := segmenter.tokens(host, path)) else float(weights[-1])
-                         for host, path in zip(hosts.to_pylist(), paths.to_pylist())], pa.float64())
+    def odds(slots: pa.Array) -> pa.Array:
+        return pa.array([float(weights[sorted(found)].sum() + weights[-1]) if found else float(weights[-1]) for found in slots.to_pylist()], pa.float64())
 
+    scored = examples.select("host", "path", odds("slots").alias("block_odds"))
     rule = matching_rule(F.col("host"), F.col("path"), block + allow)
-    judged = addresses.withColumn("rule", rule).withColumn("block_odds", odds("host", "path"))
+    judged = addresses.join(scored, ["host", "path"]).withColumn("rule", rule)
     blocked = F.when(F.col("rule").isNotNull(), F.col("rule").isin(block)).otherwise((F.col("block_odds") > 0) & (F.col("host") != ""))
     return judged.select(F.col("id").alias(id_column), "host", "path", "rule",
                          F.when(blocked, "block").otherwise("allow").alias("verdict"), "block_odds")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marquee.llm.hosts import Segmenter, filter_urls
+from marquee.llm.hosts import Segmenter, filter_urls, split_names
 
 BLOCK, ALLOW = ["net/", "example.com/de/"], ["example.net/en/", "org/fr/"]
 
@@ -33,3 +33,11 @@ def test_names_split_into_known_words():
 
 def test_empty_table(spark):
     assert filter_urls(spark.createDataFrame([], "page_id long, url string, html string"), BLOCK, ALLOW).count() == 0
+
+
+def test_rare_words_count_among_many(spark):
+    frequent = spark.range(60_000).selectExpr("translate(string(id + 100000), '0123456789', 'qwrtzpsdfg') AS word", "100L AS count")
+    words = frequent.union(spark.createDataFrame([("middlesex", 2), ("alphabet", 2), ("middle", 900), ("alpha", 900)], "word string, count long"))
+    names = spark.createDataFrame([("middlesex",), ("alphabet",), ("alphacasino",), ("x",)], "name string")
+    found = {r.name: (len(r.slots), r.unwanted) for r in split_names(names, words).collect()}
+    assert found == {"middlesex": (1, False), "alphabet": (1, False), "alphacasino": (2, True), "x": (1, False)}
