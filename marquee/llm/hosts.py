@@ -145,7 +145,10 @@ def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def address_words(addresses: DataFrame, words: DataFrame) -> DataFrame:
-    """Each distinct ``host`` and ``path``, how often it occurs (``n``), its words' ``slots`` and whether it is an example to block."""
+    """Each distinct ``host`` and ``path``, how often it occurs (``n``), its words' ``slots`` and whether it is an example to block.
+
+    Only the host's words decide that, so that words of paths are weighed by where they occur.
+    """
     named = (addresses.groupBy("host", "path").agg(F.count("*").alias("n"))
              .withColumn("in_host", _names_in("host")).withColumn("in_path", _names_in("path"))
              .select("host", "path", "n", F.explode_outer(F.expr(
@@ -153,7 +156,7 @@ def address_words(addresses: DataFrame, words: DataFrame) -> DataFrame:
                  .alias("part")).select("host", "path", "n", "part.*").checkpoint())
     names = split_names(named.where("name is not null").select("name").distinct(), words)
     return (named.join(names, "name", "left").groupBy("host", "path", "n")
-            .agg(F.flatten(F.collect_list("slots")).alias("slots"), F.coalesce(F.max(F.col("unwanted")), F.lit(False)).alias("blocked")))
+            .agg(F.flatten(F.collect_list("slots")).alias("slots"), F.coalesce(F.max(F.col("unwanted") & F.col("of_host")), F.lit(False)).alias("blocked")))
 
 
 def train_word_weights(examples: DataFrame) -> np.ndarray:
@@ -166,9 +169,14 @@ def train_word_weights(examples: DataFrame) -> np.ndarray:
     slots = F.explode(F.concat("slots", F.array(F.lit(SLOTS))))
     for blocked, slot, n in examples.select("blocked", slots.alias("slot"), "n").groupBy("blocked", "slot").sum("n").collect():
         counts[int(blocked), slot] = n
-    seen = counts[:, :SLOTS].any(axis=0)
-    words = np.log(counts[:, :SLOTS] + _SMOOTHING) - np.log(counts[:, :SLOTS].sum(axis=1, keepdims=True) + _SMOOTHING * (seen.sum() + 1))
-    return np.append(np.where(seen, words[1] - words[0], 0.0), log(counts[1, SLOTS] + 1) - log(counts[0, SLOTS] + 1))
+    words = counts[:, :SLOTS]
+    seen = words.any(axis=0)
+    # Each class is smoothed towards all addresses: a rare word is no evidence just because one class is small.
+    weight = _SMOOTHING * (seen.sum() + 1)
+    shares = (words[:, seen] + weight * words[:, seen].sum(axis=0) / max(1, words.sum())) / (words.sum(axis=1, keepdims=True) + weight)
+    evidence = np.zeros(SLOTS)
+    evidence[seen] = np.log(shares[1]) - np.log(shares[0])
+    return np.append(evidence, log(counts[1, SLOTS] + 1) - log(counts[0, SLOTS] + 1))
 
 
 def filter_urls(pages: DataFrame, block: list[str], allow: list[str], id_column: str = "page_id", url_column: str = "url",

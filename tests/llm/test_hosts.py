@@ -41,3 +41,12 @@ def test_rare_words_count_among_many(spark):
     names = spark.createDataFrame([("middlesex",), ("alphabet",), ("alphacasino",), ("x",)], "name string")
     found = {r.name: (len(r.slots), r.unwanted) for r in split_names(names, words).collect()}
     assert found == {"middlesex": (1, False), "alphabet": (1, False), "alphacasino": (2, True), "x": (1, False)}
+
+
+def test_paths_of_clean_hosts_may_hold_listed_words(spark):
+    urls = [f"https://{h}.example.org/{p}/{i}" for i in range(40) for h in ["garden", "reading"] for p in ["order/tracking", "calendar/slots", "en"]]
+    urls += [f"https://free-casino.example.org/en/{i}" for i in range(8)] + ["https://garden.example.org/quiet/maple/lantern"]
+    pages = spark.createDataFrame([(i, u, "<p>garden reading order calendar</p>") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    found = filter_urls(pages, BLOCK, ALLOW).collect()
+    assert {r.host for r in found if r.verdict == "block"} == {"free-casino.example.org"}
+    assert {r.host for r in found if r.verdict == "allow"} == {"garden.example.org", "reading.example.org"}
