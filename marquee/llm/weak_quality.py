@@ -191,10 +191,22 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 "shares": pa.array([(times / max(1, times.sum())).astype(np.float16).tobytes() for _, times in found], pa.binary())})
 
 
+def hash_bound(sample: int, total: int) -> int:
+    """The 64-bit hash up to which ``sample`` of ``total`` evenly spread hashes are expected."""
+    return min(1 << 64, (sample << 64) // max(1, total)) - (1 << 63) - 1
+
+
+def training_texts(texts: DataFrame, sample: int) -> DataFrame:
+    """About ``sample`` different values of ``text``, chosen by their hash; copies count once."""
+    code = F.xxhash64("text")
+    total = texts.where("text is not null").agg(F.approx_count_distinct(code)).first()[0]
+    return texts.where("text is not null").where(code <= F.lit(hash_bound(sample, total)).cast("long")).distinct()
+
+
 def train(documents: DataFrame, text_column: str = "text", sample: int = 4000) -> QualityModel:
     """Estimate the labellers' accuracies on all documents and fit the scorer.
 
-    The scorer sees about ``sample`` documents, chosen by a hash of their text; this bound keeps
+    The scorer sees about ``sample`` different texts, chosen by their hash; this bound keeps
     the fit within the memory of the job's driver.  An empty table gives a model that scores
     every text with words 0.5.
     """
@@ -203,10 +215,7 @@ def train(documents: DataFrame, text_column: str = "text", sample: int = 4000) -
     for pattern, n in texts.mapInArrow(_count_patterns, "pattern long, n long").groupBy("pattern").sum("n").collect():
         counts[pattern] = n
     posteriors = estimate_posteriors(counts)
-    share = int(1_000_000 * min(1.0, sample / max(1, counts.sum())))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).where("text is not null")
-    # Copies of one text share its hash; the limit holds when a text with many copies is chosen.
-    rows = chosen.mapInArrow(_training_rows, "pattern long, slots binary, shares binary").limit(2 * sample).toArrow()
+    rows = training_texts(texts, sample).mapInArrow(_training_rows, "pattern long, slots binary, shares binary").limit(2 * sample).toArrow()
     slots, shares = (np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (("slots", np.uint16), ("shares", np.float16)))
     owner = np.repeat(np.arange(len(rows)), np.asarray(pc.binary_length(rows["slots"])) // 2)
     return QualityModel(_fit(slots, shares, owner, posteriors[np.asarray(rows["pattern"], np.int64)]), posteriors)

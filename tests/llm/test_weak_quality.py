@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import os
 
-from marquee.llm.weak_quality import drop_low_quality, judge_quality
+from marquee.llm.weak_quality import drop_low_quality, hash_bound, judge_quality, training_texts
 
 
 def test_agrees_with_held_out_labels(spark, data_dir):
@@ -19,3 +19,13 @@ def test_odd_rows_and_empty_tables(documents):
     assert not found[100] and not found[101]
     assert drop_low_quality(table).columns == table.columns
     assert judge_quality(documents([])).count() == 0
+
+
+def test_training_texts_are_drawn_at_any_size_and_once_each(documents):
+    assert hash_bound(4000, 10) == 2**63 - 1
+    for total in (10**10, 10**14):
+        assert abs((hash_bound(4000, total) + 2**63) / 2**64 * total - 4000) < 1
+    texts = documents([(i, "very common" if i % 3 else f"text {i}") for i in range(3000)]).select("text")
+    drawn = [r.text for r in training_texts(texts, 5000).collect()]
+    assert len(drawn) == len(set(drawn)) == 1001
+    assert 50 < training_texts(texts, 100).count() < 170
