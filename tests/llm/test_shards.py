@@ -34,3 +34,12 @@ def test_even_shards_keep_copies_together(documents, lone):
 def test_few_rows(documents):
     assert shard_documents(documents([]), 3).count() == 0
     assert sorted((r.shard, r.slot) for r in shard_documents(documents([(1, "a"), (2, "a")]), 3).collect()) == [(0, 0), (1, 0)]
+
+
+def test_evenly_spread_groups_all_come_together(documents):
+    rows = [(i, f"alone {i}") for i in range(8000)] + [(10_000 + i, f"copy {i // 40}") for i in range(4000)]
+    places = defaultdict(set)
+    for r in shard_documents(documents(rows), 40).collect():
+        places[r.text_crc32].add(r.shard)
+    # The cuts between 40 shards may split one group each.
+    assert sum(len(places[zlib.crc32(f"copy {g}".encode())]) > 1 for g in range(100)) <= 39
