@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables, with production parameters.
 
-Each job is ``fn(spark, base)``, where ``base`` holds ``documents.parquet`` and, for the URL
-filter, ``pages.parquet``.
+Each job is ``fn(spark, base)``, where ``base`` holds ``documents.parquet`` and, for some,
+``pages.parquet`` or ``labels.parquet``.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import hosts, mixture, passages, pieces, pseudonyms, rules, shards, simhash, weak_quality
+from marquee.llm import alignment, hosts, mixture, passages, pieces, pseudonyms, rules, shards, simhash, toxicity, weak_quality
 
 BLOCKED_ADDRESSES = ["net/", "example.com/de/"]
 ALLOWED_ADDRESSES = ["example.net/en/", "org/fr/"]
 TOKENIZER = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _documents(spark: SparkSession, base: str) -> DataFrame:
@@ -83,3 +84,19 @@ def rule_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def source_mixture(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document a mixture of all sources by weight takes."""
     return mixture.mixture_counts(_documents(spark, base))
+
+
+def token_alignments(spark: SparkSession, base: str) -> DataFrame:
+    """How each document's byte-level tokens and pieces correspond, with its groups as a digest."""
+    bytes_file = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    found = alignment.align_documents(_documents(spark, base), bytes_file, tokenizer_file())
+    return found.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+
+
+def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's toxicity; a fifth of the labels, chosen by id, is never learned from and can measure the result."""
+    documents, labels = _documents(spark, base), spark.read.parquet(f"{base}/labels.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    model = toxicity.train(documents, labels.where(~held_out))
+    return (documents.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
