@@ -7,6 +7,8 @@ Each job is ``fn(spark, base)``, where ``base`` holds ``documents.parquet`` and,
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +25,13 @@ def _documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/documents.parquet")
 
 
+@cache
 def pseudonym_key() -> str:
-    """The secret for pseudonyms, from the environment; without one a fixed key that protects nothing."""
-    return os.environ.get("PSEUDONYM_KEY", "not a secret")
+    """The secret for pseudonyms: ``PSEUDONYM_KEY`` from the environment, or one drawn for this process.
+
+    Under a drawn key equal values stay linked within the run, but not with those of other runs.
+    """
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def tokenizer_file() -> str:

@@ -29,8 +29,9 @@ NEIGHBOURS = 32
 
 #: What counts as a private value, tried in this order at every place.
 PATTERNS = {
-    "email address": (r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]+"
-                      r"@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)*\.\p{L}{2,}"),
+    # The longest names and domains that mail allows; without bounds one text could exhaust the matcher's stack.
+    "email address": (r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]{1,64}+"
+                      r"@(?:[\p{L}\p{M}\p{N}-]{1,63}\.){1,126}\p{L}{2,63}"),
     "secret key in hexadecimal": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
     "access key": r"(?<![0-9A-Za-z])(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])",
     "telephone number in pairs": r"\+\d{1,3}[ .-]?(?:\(0\))?[ .-]?\d(?:[ .-]\d{2}){4}(?!\d)",
@@ -165,7 +166,7 @@ def _steps(matches: str, key: str) -> str:
             ELSE transform(regexp_extract_all(x.body, '{_SYMBOL}', 0),
                 c -> CASE WHEN c <= '9' THEN 10 WHEN x.kind = 'hex' THEN 6 WHEN c > '~' THEN {NEIGHBOURS} ELSE 26 END) END))"""
     shifted = f"""zip_with(s.a, s.m, (value, size) -> named_struct('value', value, 'size', size))"""
-    shift = (f"transform({shifted}, (y, i) -> int(pmod(y.value + int(conv(substr(sha2(concat_ws(':', '{key}', r, i div 15, "
+    shift = (f"transform({shifted}, (y, i) -> int(pmod(y.value + int(conv(substr(sha2(concat_ws(':', {key}, r, i div 15, "
              f"array_join(s.b, ',')), 256), 1 + 4 * (i % 15), 4), 16, 10)), y.size)))")
     half = "size(x.values) div 2"
     permuted = f"""transform({symbols}, x -> named_struct('x', x.x, 'p', aggregate(sequence(1, {ROUNDS}),
@@ -186,19 +187,29 @@ def _steps(matches: str, key: str) -> str:
             f"CASE x.x.kind WHEN 'card' THEN string({check}) ELSE x.x.tail END))")
 
 
-def pseudonymize(text: str, key: str) -> Column:
-    """The text column ``text`` with every private value replaced by its pseudonym under ``key``.
+def pseudonymize(text: str, secret: str) -> Column:
+    """The text column ``text`` with every private value replaced by its pseudonym.
 
-    A null text stays null.  Dates outside 1900 to 2099 and impossible dates or addresses stay.
+    ``secret`` names the column that keys the permutation.  A null text stays null.  Dates outside
+    1900 to 2099 and impossible dates or addresses stay.
     """
     pattern = "|".join(PATTERNS.values()).replace("\\", "\\\\").replace("'", "\\'")
-    secret = hashlib.sha256(key.encode()).hexdigest()
     column = f"`{text}`"
-    new = _steps(f"regexp_extract_all({column}, '{pattern}', 0)", secret)
+    new = _steps(f"regexp_extract_all({column}, '{pattern}', 0)", f"`{secret}`")
     return F.expr(f"CASE WHEN {column} RLIKE '{pattern}' THEN array_join(zip_with(split({column}, '{pattern}', -1), {new}, "
                   f"(kept, new) -> concat(kept, coalesce(new, ''))), '') ELSE {column} END")
 
 
 def pseudonymize_documents(documents: DataFrame, key: str, text_column: str = "text") -> DataFrame:
-    """The same rows and columns with pseudonyms in ``text_column``."""
-    return documents.withColumn(text_column, pseudonymize(text_column, key))
+    """The same rows and columns with pseudonyms in ``text_column``.
+
+    The key is data of a table with one row, not part of the query, so neither ``explain()`` nor an
+    event log shows it.  Repeated rows get the same pseudonyms; texts may be of any length.
+    """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+    secret = documents.sparkSession.createDataFrame([(hashlib.sha256(key.encode()).hexdigest(),)], "secret string")
+    name = "_secret"
+    while name in documents.columns:
+        name += "_"
+    return documents.withColumn(name, secret.scalar()).withColumn(text_column, pseudonymize(text_column, name)).drop(name)
