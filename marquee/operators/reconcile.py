@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.columns import normalize_space
+from marquee.operators.alignment import unpaired_rows
 from marquee.operators.numbering import index_rows
 
 # Rows generated per array when a difference count is expanded back into rows.
@@ -201,6 +202,39 @@ def numbered_preview(e: DataFrame, a: DataFrame, names: list[str], n: int) -> Da
     return head_e.unionByName(head_a)
 
 
+def _shown_side(df: DataFrame, prefix: str, line: Callable[[DataFrame], Column]) -> DataFrame:
+    """The numbered rows that are not blank, normalised, with the text of their stored values in ``shown.line``."""
+    plain = df.toDF(*[f"{prefix}{i}" for i in range(len(df.columns))])
+    # The shown text travels in a struct, which normalisation leaves alone.
+    shown = plain.select(*plain.columns, F.struct(line(plain).alias("line")).alias("shown"))
+    normal = normalize_whitespace(shown, drop_blank=False)
+    return index_rows(normal.where(~_is_blank(normal.drop("shown"))), None, "position")
+
+
+def aligned_diff(expected: DataFrame, actual: DataFrame, line: Callable[[DataFrame], Column]) -> DataFrame:
+    """Rows that a line diff of two ordered results reports, each with its position on its own side.
+
+    Rows are compared as by ``numbered_verdict``, but a missing row is one difference and does not
+    shift the later ones.  ``line`` gives the text shown for a row.  Returns ``side``, ``position``
+    and ``line``.  Results may have any number of rows.
+    """
+    e, a = _shown_side(expected, "e", line), _shown_side(actual, "a", line)
+
+    def digested(df: DataFrame, other: DataFrame) -> DataFrame:
+        values = []
+        for (name, kind), (_, facing) in zip(df.drop("position", "shown").dtypes, other.drop("position", "shown").dtypes):
+            # Zero has two signs, which are equal.
+            value = F.col(name) + F.lit(0.0).cast(kind) if kind in ("double", "float") else F.col(name)
+            values.append((value if kind == facing else value.cast("string")).alias(name[1:]))
+        width = F.lit(len(df.columns)).alias("width")
+        return df.select("position", F.sha2(F.to_json(F.struct(*values, width)), 256).alias("digest"), "shown.line")
+
+    e, a = digested(e, a), digested(a, e)
+    lines = e.select(F.lit("expected_only").alias("side"), "position", "line").unionByName(
+        a.select(F.lit("actual_only").alias("side"), "position", "line"))
+    return unpaired_rows(e, a).join(lines, ["side", "position"]).select("side", "position", "line")
+
+
 def numbered_report(expected: DataFrame, actual: DataFrame, line: Callable[[DataFrame], Column],
                     n: int) -> DataFrame:
     """The first ``n`` positions of two ordered results and every position where they differ.
@@ -209,14 +243,7 @@ def numbered_report(expected: DataFrame, actual: DataFrame, line: Callable[[Data
     from its values as stored.  Returns ``position``, ``expected_line``, ``actual_line`` (NULL
     where that side has no row), ``in_preview`` and ``differs``.
     """
-    def side(df: DataFrame, prefix: str) -> DataFrame:
-        plain = df.toDF(*[f"{prefix}{i}" for i in range(len(df.columns))])
-        # The shown text travels in a struct, which normalisation leaves alone.
-        shown = plain.select(*plain.columns, F.struct(line(plain).alias("line")).alias("shown"))
-        normal = normalize_whitespace(shown, drop_blank=False)
-        return index_rows(normal.where(~_is_blank(normal.drop("shown"))), None, "position")
-
-    e, a = side(expected, "e"), side(actual, "a")
+    e, a = _shown_side(expected, "e", line), _shown_side(actual, "a", line)
     same = _same_row(e.drop("shown"), a.drop("shown"))
     both = _aligned(e.withColumnRenamed("shown", "e_shown"), a.withColumnRenamed("shown", "a_shown"))
     return (both.select("position", F.col("e_shown.line").alias("expected_line"),

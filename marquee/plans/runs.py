@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from marquee.functions.columns import normalize_space
 from marquee.operators.numbering import index_rows
 from marquee.operators.reconcile import (
+    aligned_diff as align_lines,
     diff_preview as preview_of,
     number_sides,
     numbered_differences,
@@ -243,6 +244,29 @@ def judge_report_tables(spark: SparkSession, base: str, out_dir: str | None = No
     return report_failed_cases(spark, base, out_dir or new_work_dir(spark, "judge_report"))
 
 
+def align_cases(spark: SparkSession, base: str, expected_cases: tuple[tuple[int, Query], ...] = AUTHORITATIVE,
+                actual_cases: tuple[tuple[int, Query], ...] = VARIANT) -> DataFrame:
+    """The rows missing on either side of every case, once both answers are aligned; passed cases have none.
+
+    A case whose query fails raises, failing the run.
+    """
+    actual_by_case = dict(actual_cases)
+
+    def align_case(case: tuple[int, Query]) -> DataFrame:
+        case_no, expected_fn = case
+        rows = align_lines(expected_fn(spark, base), actual_by_case[case_no](spark, base), _report_line)
+        return rows.select(F.lit(case_no).cast("bigint").alias("case_no"), "*")
+
+    return reduce(lambda x, y: x.unionByName(y), _each_case(align_case, expected_cases))
+
+
+def aligned_diff(spark: SparkSession, base: str, expected: DataFrame | None = None, actual: DataFrame | None = None) -> DataFrame:
+    """Align the variant answers with the authoritative ones like a line diff, or two other ordered results as case 1."""
+    if expected is None or actual is None:
+        return align_cases(spark, base)
+    return align_cases(spark, base, ((1, lambda *_: expected),), ((1, lambda *_: actual),))
+
+
 def reconcile_summary(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Totals of the judged comparison: cases, passed and failed."""
     return summarize(answer_judge(spark, base, out_dir))

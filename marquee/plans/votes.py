@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import bayes_score, normalize_client, percentage, utc_day, valid_score, week_start
 from marquee.operators.numbering import number_small
+from marquee.operators.similar import most_similar
 from marquee.operators.topk import lookup, top_k, top_k_per_group
 from marquee.operators.weighted import ratio_mean
 from marquee.session import new_work_dir
@@ -477,3 +478,25 @@ SELECT CAST(row_number() OVER (ORDER BY weighted_rating DESC, title_id) AS BIGIN
        title_id, primary_title, votes, weighted_rating
 FROM s ORDER BY weighted_rating DESC, title_id LIMIT 250
 """
+
+
+def similar_titles(spark: SparkSession, base: str, min_shared: int = 3, k: int = 10) -> DataFrame:
+    """For each title the titles whose voters overlap most with its own, for "people also voted on"."""
+    current = current_votes(clean_events(read_table(spark, base, "user_votes")))
+    found = most_similar(current, "title_id", "user_id", min_shared, k)
+    return found.select(F.col("member").alias("title_id"), "rank", F.col("similar").alias("similar_title_id"),
+                        F.col("shared").alias("shared_voters"), "similarity")
+
+
+SIMILAR_TITLES_SQL = f"""
+WITH {_CURRENT_SQL},
+sizes AS (SELECT title_id, count(*) AS n FROM current GROUP BY title_id),
+pairs AS (SELECT x.title_id, y.title_id AS similar_title_id, count(*) AS shared_voters
+          FROM current x JOIN current y ON x.user_id = y.user_id AND x.title_id <> y.title_id
+          GROUP BY ALL HAVING count(*) >= 3)
+SELECT p.title_id, row_number() OVER (PARTITION BY p.title_id
+         ORDER BY shared_voters / (a.n + b.n - shared_voters) DESC, similar_title_id) AS rank,
+       similar_title_id, shared_voters, shared_voters / (a.n + b.n - shared_voters) AS similarity
+FROM pairs p JOIN sizes a ON a.title_id = p.title_id JOIN sizes b ON b.title_id = similar_title_id
+QUALIFY rank <= 10
+"""
