@@ -49,6 +49,45 @@ def hop_distances(edges: DataFrame, sources: DataFrame, member: str, item: str,
         hop.withColumn(distance, F.lit(n).cast("bigint")) for n, hop in enumerate(hops)])
 
 
+def shortest_paths(edges: DataFrame, sources: DataFrame, member: str, item: str, targets: DataFrame | None = None) -> DataFrame:
+    """A shortest chain of members and items from a source to every reachable member.
+
+    Returns ``member``, ``distance``, ``members`` (source and member included) and ``items``.  The
+    last step to a member takes the smallest item that it shares with somebody one link nearer,
+    and of those the smallest; the chain before is that member's own.  With ``targets``, only
+    chains that lead to one of them are put together.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = _edges(edges, member, item).persist()
+    frontier = sources.select(member).where(F.col(member).isNotNull()).distinct().checkpoint()
+    items, hops = links.select(item).limit(0), [frontier]
+    while True:
+        # The smallest member of the frontier leads on from each item that is new to the walk.
+        reached = links.join(frontier.select(member), member, "left_semi").groupBy(item).agg(F.min(member).alias("_via"))
+        items = reached.join(items.select(item), item, "left_anti").checkpoint()
+        step = F.min(F.struct(F.col(item), F.col("_via"))).alias("_step")
+        frontier = (links.join(items, item).join(frontier.select(member), member, "left_anti").groupBy(member).agg(step)
+                    .select(member, f"_step.{item}", "_step._via")).checkpoint()
+        if frontier.isEmpty():
+            break
+        hops.append(frontier)
+    links.unpersist()
+    if targets is not None:
+        needed = targets.select(member).distinct()
+        for n in range(len(hops) - 1, -1, -1):
+            hops[n] = hops[n].join(needed, member, "left_semi").checkpoint()
+            needed = needed.unionByName(hops[n].select(F.col("_via").alias(member))).distinct() if n else needed
+    chains = [hops[0].select(member, F.array(member).alias("members"), F.array().cast("array<string>").alias("items"))]
+    for hop in hops[1:]:
+        before = chains[-1].select(F.col(member).alias("_via"), "members", "items")
+        chains.append(hop.join(before, "_via").select(member, F.array_append("members", F.col(member)).alias("members"),
+                                                      F.array_append("items", F.col(item)).alias("items")).checkpoint())
+    found = reduce(DataFrame.unionByName, chains).withColumn("distance", F.size("items").cast("bigint"))
+    if targets is not None:
+        found = found.join(targets.select(member).distinct(), member, "left_semi")
+    return found.select(member, "distance", "members", "items")
+
+
 def connected_components(edges: DataFrame, member: str, item: str, component: str = "component",
                          size: str = "component_size") -> DataFrame:
     """Label every member with the smallest member id of its connected component.

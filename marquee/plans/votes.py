@@ -11,11 +11,14 @@ map task before the shuffle.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import bayes_score, normalize_client, percentage, utc_day, valid_score, week_start
 from marquee.operators.numbering import number_small
+from marquee.operators.selection import exact_percentiles
 from marquee.operators.similar import most_similar
 from marquee.operators.topk import lookup, top_k, top_k_per_group
 from marquee.operators.weighted import ratio_mean
@@ -353,6 +356,26 @@ FROM e GROUP BY 1
 """
 
 
+def vote_delay_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Per client, the exact delays in microseconds within which half, 90, 99 and 99.9 percent of its votes arrive."""
+    delay = F.unix_micros("received_at") - F.unix_micros("voted_at")
+    delays = distinct_events(read_table(spark, base, "user_votes")).select(normalize_client("client").alias("client"), delay.alias("delay"))
+    shares = {"p50": Fraction(1, 2), "p90": Fraction(9, 10), "p99": Fraction(99, 100), "p999": Fraction(999, 1000)}
+    return exact_percentiles(delays, "client", "delay", shares).withColumnRenamed("n", "events")
+
+
+VOTE_DELAY_PERCENTILES_SQL = r"""
+WITH e AS (SELECT DISTINCT * FROM user_votes),
+d AS (SELECT nullif(lower(regexp_replace(client, '^\s+|\s+$', '', 'g')), '') AS client,
+             epoch_us(received_at) - epoch_us(voted_at) AS delay FROM e),
+n AS (SELECT *, row_number() OVER (PARTITION BY client ORDER BY delay) AS r, count(*) OVER (PARTITION BY client) AS n FROM d)
+SELECT client, n AS events, max(delay) FILTER (WHERE r = (n + 1) // 2) AS p50, max(delay) FILTER (WHERE r = (n * 9 + 9) // 10) AS p90,
+       max(delay) FILTER (WHERE r = (n * 99 + 99) // 100) AS p99, max(delay) FILTER (WHERE r = (n * 999 + 999) // 1000) AS p999,
+       max(delay) AS longest
+FROM n GROUP BY client, n
+"""
+
+
 def trending_titles_weekly(spark: SparkSession, base: str, k: int = TRENDING_LENGTH) -> DataFrame:
     """The k most voted titles of each week (weeks start on Monday, UTC)."""
     clean = clean_events(read_table(spark, base, "user_votes"))
