@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from marquee.functions.columns import normalize_space
 from marquee.operators.alignment import unpaired_rows
 from marquee.operators.numbering import index_rows
+from marquee.session import new_work_dir
 
 # Rows generated per array when a difference count is expanded back into rows.
 _REPLICATE_CHUNK = 4096
@@ -78,6 +79,34 @@ def table_diff(expected: DataFrame, actual: DataFrame, side_name: str = "side")
     return replicate(sided, "_n")
 
 
+def differing_ranges(expected: DataFrame, actual: DataFrame, levels: tuple[int, ...] = (12, 24)) -> tuple[DataFrame, DataFrame]:
+    """Both tables without the ranges of rows in which they agree; columns are matched by position.
+
+    Rows are spread over a tree of ranges by their hash.  For each range the two sides' row counts
+    and sums of a second hash are compared, first for ``2**12`` ranges, then within those that
+    differ for finer ones.  Only one row per range and task is shuffled for that.
+    """
+    names = expected.columns
+    columns = [F.col(f"`{c}`") for c in names]
+    place, digest = F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns).cast("decimal(20,0)")
+    sides = [expected, actual.toDF(*names)]
+    for bits in levels:
+        node = F.shiftrightunsigned(place, 64 - bits)
+        signed = [side.select(node.alias("_range"), F.lit(sign).alias("_n"), (digest * sign).alias("_digest")) for side, sign in zip(sides, (1, -1))]
+        unequal = (signed[0].unionByName(signed[1]).groupBy("_range").agg(F.sum("_n").alias("_n"), F.sum("_digest").alias("_digest"))
+                   .where("_n <> 0 OR _digest <> 0").select("_range"))
+        folder = new_work_dir(expected.sparkSession, "ranges")
+        unequal.write.parquet(folder)
+        found = expected.sparkSession.read.parquet(folder)
+        sides = [side.withColumn("_range", node).join(found, "_range", "left_semi").select(*columns) for side in sides]
+    return sides[0], sides[1]
+
+
+def table_diff_by_ranges(expected: DataFrame, actual: DataFrame, side_name: str = "side") -> DataFrame:
+    """The same rows as ``table_diff``, for large tables that hardly differ: equal ranges are not shuffled."""
+    return table_diff(*differing_ranges(expected, actual), side_name)
+
+
 def _numbered(df: DataFrame, order: list[Column] | None, prefix: str, position: str) -> DataFrame:
     numbered = index_rows(df, order, position)
     return numbered.toDF(position, *[f"{prefix}{i}" for i in range(len(df.columns))])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import bayes_score, normalize_client, percentage, utc_day, valid_score, week_start
 from marquee.operators.numbering import number_small
+from marquee.operators.reconcile import table_diff_by_ranges
 from marquee.operators.selection import exact_percentiles
 from marquee.operators.similar import most_similar
 from marquee.operators.topk import lookup, top_k, top_k_per_group
@@ -356,6 +357,20 @@ FROM e GROUP BY 1
 """
 
 
+def vote_log_changes(spark: SparkSession, base: str) -> DataFrame:
+    """What cleaning changes in the vote log: rows only in the raw log, replays included, and rows only in the clean one."""
+    raw = read_table(spark, base, "user_votes").select(*VOTE_COLUMNS)
+    return table_diff_by_ranges(raw, clean_events(raw))
+
+
+VOTE_LOG_CHANGES_SQL = f"""
+WITH raw AS (SELECT {", ".join(VOTE_COLUMNS)} FROM user_votes),
+cleaned AS (SELECT {", ".join(VOTE_COLUMNS)} FROM ({VOTE_LOG_DEDUPE_SQL}))
+SELECT 'expected_only' AS side, * FROM (SELECT * FROM raw EXCEPT ALL SELECT * FROM cleaned)
+UNION ALL SELECT 'actual_only', * FROM (SELECT * FROM cleaned EXCEPT ALL SELECT * FROM raw)
+"""
+
+
 def vote_delay_percentiles(spark: SparkSession, base: str) -> DataFrame:
     """Per client, the exact delays in microseconds within which half, 90, 99 and 99.9 percent of its votes arrive."""
     delay = F.unix_micros("received_at") - F.unix_micros("voted_at")
