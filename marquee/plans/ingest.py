@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.session import new_work_dir
 from marquee.sources.catalogue import FILLED, SCHEMAS, table_path
@@ -32,8 +33,9 @@ class SchemaMismatch(ValueError):
 def check_schema(spark: SparkSession, base: str, name: str) -> None:
     """Compare the schema of all part files together with the declared one (names and types, in order).
 
-    Spark merges the files' schemas on the executors and reads no rows.  A column that only some
-    files have shows if it is undeclared; a declared column that some files lack reads as NULL.
+    Spark merges the files' schemas on the executors, which shows undeclared columns and other
+    types.  A declared column that some files lack reads as NULL there, so the files in which any
+    column holds nothing else are looked at one by one.
     """
     try:
         found = spark.read.option("mergeSchema", "true").parquet(table_path(base, name)).schema
@@ -42,10 +44,26 @@ def check_schema(spark: SparkSession, base: str, name: str) -> None:
             raise
         raise SchemaMismatch(f"{name}: {error}") from error
     declared = SCHEMAS[name]
-    got = [(f.name, f.dataType.simpleString()) for f in found.fields]
-    want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
-    if got != want:
-        raise SchemaMismatch(f"{name}: expected {want}, found {got}")
+    want = _columns(declared)
+    if _columns(found) != want:
+        raise SchemaMismatch(f"{name}: expected {want}, found {_columns(found)}")
+    for file in _files_with_bare_columns(spark.read.schema(declared).parquet(table_path(base, name))):
+        if (got := _columns(spark.read.parquet(file).schema)) != want:
+            raise SchemaMismatch(f"{name}: expected {want}, found {got} in {file}")
+
+
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
+def _files_with_bare_columns(table: DataFrame) -> list[str]:
+    """Files of a table of several in which some column holds no value."""
+    files = table.inputFiles()
+    if len(files) < 2:
+        return []
+    least = F.array_min(F.array(*[F.count(F.col(c)) for c in table.columns]))
+    filled = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(least.alias("least")).where("least > 0")
+    return sorted(set(files) - {row.file for row in filled.select("file").collect()})
 
 
 def row_is_valid(name: str) -> Column:

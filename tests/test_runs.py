@@ -131,11 +131,12 @@ def test_ingest_rejects_a_changed_schema(spark, tmp_path):
 
 
 @pytest.mark.parametrize("odd_part", ["title_id string, rating double, votes bigint, source string",
-                                      "title_id string, rating double, votes string"])
+                                      "title_id string, rating double, votes string", "title_id string, rating double"])
 def test_ingest_checks_every_part_file(spark, tmp_path, odd_part):
-    # Made-up ratings table in two parts, of which the second has a column too many or of another type.
+    # Made-up ratings table in two parts, of which the second has a column too many, too few or of another type.
     path = str(tmp_path / "ratings.parquet")
     spark.createDataFrame([("tt1", 7.5, 12)], "title_id string, rating double, votes bigint").write.parquet(path)
+    spark.createDataFrame([("tt2", 8.0, None)], "title_id string, rating double, votes bigint").write.mode("append").parquet(path)
     ingest.check_schema(spark, str(tmp_path), "ratings")
     spark.createDataFrame([], odd_part).coalesce(1).write.mode("append").parquet(path)
     with pytest.raises(ingest.SchemaMismatch):
@@ -148,3 +149,14 @@ def test_ingest_checks_every_part_file(spark, tmp_path, odd_part):
 def test_row_counts_match_sql(spark, data_dir, fn, sql):
     base = os.path.join(data_dir, "odd")
     assert_same(fn(spark, base), sql, base)
+
+
+def test_aligned_answers_report_a_missing_row_once(spark, data_dir):
+    rows = [("a", 1.0), ("b  c", -0.0), (None, 2.0), (" ", None), ("d", 3.0), ("d", 3.0)]
+    left = spark.createDataFrame(rows, "name string, score double").coalesce(1)
+    right = spark.createDataFrame([("b c ", 0.0), (None, 2.0), ("d", 3.0), ("x", 4.0)], "title string, value double").coalesce(1)
+    got = {tuple(r) for r in runs.aligned_diff(spark, "", left, right).collect()}
+    assert got == {(1, "expected_only", 1, "a|1.000000"), (1, "expected_only", 5, "d|3.000000"), (1, "actual_only", 4, "x|4.000000")}
+    base = os.path.join(data_dir, "sf0.001")
+    failed = {r.case_no for r in runs.answer_judge(spark, base).collect() if not r.passed}
+    assert {r.case_no for r in runs.aligned_diff(spark, base).select("case_no").distinct().collect()} == failed
