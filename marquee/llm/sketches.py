@@ -5,11 +5,14 @@ to three cells of a small table.  Subtracting two tables cancels what the texts
 peeling off cells that hold a single digest recovers the digests found in one text only.
 When too many differ for the table's size, both texts are sketched again with twice as many
 cells, until the difference comes out whole.  All texts of a batch are worked on together.
+
+Long lines are cut where eight bytes in a row have a certain hash, so a character put in or
+taken out changes the piece around it and leaves all later ones as they are.
 """
 
 from __future__ import annotations
 
-from base64 import b64encode
+from base64 import b64decode, b64encode
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +22,16 @@ from pyspark.sql import functions as F
 
 from marquee.llm.words import find_lines, hash_spans, mix, text_bytes
 
-PIECE_BYTES = 96
 CELLS = 12
+#: A line is cut after about one in 64 places, never twice within 16 bytes, and at least every 512 bytes.
+_CUT_WINDOW, _CUT_BITS, _LEAST_BYTES, _MOST_BYTES = 8, 6, 16, 512
+_CUT_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SCAN_BYTES = 1 << 20
 _TABLES = 3
 _CHECK = np.uint64(0xC0FFEE)
 _AT_ONCE = 1000
+_CELL = np.dtype([("count", "<i4"), ("value", "<u8"), ("check", "<u4")])
+_CHANGES = pa.struct({"removed": pa.list_(pa.int64()), "added": pa.list_(pa.int64())})
 
 
 @dataclass
@@ -42,14 +50,34 @@ class Digests:
         return Digests(self.value[kept], place[self.owner[kept]], len(chosen))
 
 
+def _cut_lines(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where lines are cut by their content; the places depend on nothing outside the line."""
+    found = [np.empty(0, np.int64)]
+    for at in range(0, len(data) - _CUT_WINDOW + 1, _SCAN_BYTES):
+        part = data[at:at + _SCAN_BYTES + _CUT_WINDOW - 1]
+        windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(part, _CUT_WINDOW)).view("<u8").ravel()
+        found.append(np.flatnonzero((windows * _CUT_MULTIPLIER) >> np.uint64(64 - _CUT_BITS) == 0) + at + _CUT_WINDOW)
+    cuts = np.concatenate(found)
+    line = np.searchsorted(starts, cuts, "right") - 1
+    inside = (cuts - _CUT_WINDOW >= starts[line]) & (cuts < ends[line])
+    cuts, line = cuts[inside], line[inside]
+    apart = np.ones(len(cuts), bool)
+    apart[1:] = (np.diff(cuts) >= _LEAST_BYTES) | (line[1:] != line[:-1])
+    return cuts[apart]
+
+
 def paragraph_digests(texts: pa.Array) -> Digests:
     """Digests of all paragraph pieces; a piece that a text repeats gets another digest each time."""
     data, bounds = text_bytes(texts)
     starts, ends, owner = find_lines(data, bounds)
-    pieces = np.maximum(1, -(-(ends - starts) // PIECE_BYTES))
+    if len(starts):
+        cut = np.sort(np.concatenate([starts, _cut_lines(data, starts, ends)]))
+        line = np.searchsorted(starts, cut, "right") - 1
+        starts, ends, owner = cut, np.minimum(np.append(cut[1:], len(data)), ends[line]), owner[line]
+    pieces = np.maximum(1, -(-(ends - starts) // _MOST_BYTES))
     within = np.arange(int(pieces.sum())) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    starts, ends, owner = np.repeat(starts, pieces) + within * PIECE_BYTES, np.repeat(ends, pieces), np.repeat(owner, pieces)
-    ends = np.minimum(ends, starts + PIECE_BYTES)
+    starts, ends, owner = np.repeat(starts, pieces) + within * _MOST_BYTES, np.repeat(ends, pieces), np.repeat(owner, pieces)
+    ends = np.minimum(ends, starts + _MOST_BYTES)
     value = np.full(len(starts), 1, np.uint64)
     filled = ends > starts
     if filled.any():
@@ -63,6 +91,27 @@ def paragraph_digests(texts: pa.Array) -> Digests:
     return Digests(mix(value, repeat), owner, len(texts))
 
 
+@dataclass
+class Differences:
+    """Digests that only one of two texts has: ``side`` is 1 for the first text and -1 for the second."""
+
+    value: np.ndarray
+    owner: np.ndarray
+    side: np.ndarray
+
+    def lists(self, texts: int, side: int) -> pa.Array:
+        """The digests of one side as one sorted list for each text."""
+        chosen = self.side == side
+        value, owner = self.value[chosen].view(np.int64), self.owner[chosen]
+        order = np.lexsort((value, owner))
+        ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=texts))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value[order], pa.int64()))
+
+
+def _checks(value: np.ndarray) -> np.ndarray:
+    return mix(value, np.full(len(value), _CHECK)) >> np.uint64(32)
+
+
 class Sketches:
     """One table of ``cells`` cells for each text."""
 
@@ -74,7 +123,7 @@ class Sketches:
 
     def add(self, value: np.ndarray, owner: np.ndarray, sign: np.ndarray | int = 1) -> None:
         width = np.uint64(self.cells // _TABLES)
-        check = mix(value, np.full(len(value), _CHECK))
+        check = _checks(value)
         for table in range(_TABLES):
             cell = owner * self.cells + table * int(width) + (mix(value, np.full(len(value), table, np.uint64)) % width).astype(np.int64)
             np.add.at(self.count, cell, sign)
@@ -86,13 +135,13 @@ class Sketches:
         out.count, out.value, out.check = self.count - other.count, self.value ^ other.value, self.check ^ other.check
         return out
 
-    def peel(self) -> tuple[np.ndarray, np.ndarray]:
-        """Take out all digests that can be told; return how many per text, and which texts came out whole."""
-        found = np.zeros(self.texts, np.int64)
+    def peel(self) -> tuple[Differences, np.ndarray]:
+        """Take out all digests that can be told; return them, and which texts came out whole."""
+        found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
         # Each digest that comes out may free others; a false match could go on without end.
         for _ in range(4 * self.cells + 8):
             pure = np.flatnonzero(np.abs(self.count) == 1)
-            pure = pure[mix(self.value[pure], np.full(len(pure), _CHECK)) == self.check[pure]]
+            pure = pure[_checks(self.value[pure]) == self.check[pure]]
             if not len(pure):
                 break
             owner = pure // self.cells
@@ -101,18 +150,27 @@ class Sketches:
             new = np.ones(len(pure), bool)
             new[1:] = (self.value[pure][1:] != self.value[pure][:-1]) | (owner[1:] != owner[:-1])
             pure, owner = pure[new], owner[new]
-            found += np.bincount(owner, minlength=self.texts)
-            self.add(self.value[pure].copy(), owner, -self.count[pure])
+            found.append((self.value[pure], owner, self.count[pure]))
+            self.add(found[-1][0], owner, -found[-1][2])
         left = (self.count != 0) | (self.value != 0) | (self.check != 0)
-        return found, ~left.reshape(self.texts, self.cells).any(axis=1)
+        return Differences(*map(np.concatenate, zip(*found))), ~left.reshape(self.texts, self.cells).any(axis=1)
 
     def texts_of(self) -> list[str]:
         """Each table as text: count, digests and checks of every cell."""
-        rows = np.zeros((self.texts, self.cells), np.dtype([("count", "<i4"), ("value", "<u8"), ("check", "<u4")]))
+        rows = np.zeros((self.texts, self.cells), _CELL)
         rows["count"], rows["value"] = self.count.reshape(rows.shape), self.value.reshape(rows.shape)
-        rows["check"] = (self.check >> np.uint64(32)).reshape(rows.shape)
+        rows["check"] = self.check.reshape(rows.shape)
         return [b64encode(row.tobytes()).decode() for row in rows]
 
+    @classmethod
+    def of_text(cls, fingerprint: str) -> Sketches:
+        """The table that a fingerprint holds."""
+        cells = np.frombuffer(b64decode(fingerprint), _CELL)
+        out = cls(1, len(cells))
+        out.count, out.value, out.check = (cells[name].astype(column.dtype) for name, column in
+                                           (("count", out.count), ("value", out.value), ("check", out.check)))
+        return out
+
 
 def sketch(digests: Digests, cells: int = CELLS) -> Sketches:
     out = Sketches(digests.texts, cells)
@@ -120,37 +178,81 @@ def sketch(digests: Digests, cells: int = CELLS) -> Sketches:
     return out
 
 
-def likeness(one: Digests, two: Digests, first: Sketches, second: Sketches) -> np.ndarray:
-    """Share of paragraph pieces, from 0 to 1, that each two texts have in common; 1 for two empty texts."""
-    differing, open_texts, cells = np.zeros(one.texts, np.int64), np.arange(one.texts), first.cells
+def differences(one: Digests, two: Digests, first: Sketches, second: Sketches) -> Differences:
+    """All digests that only one of each two texts has, from larger and larger sketches where small ones fail."""
+    open_texts, cells, parts = np.arange(one.texts), first.cells, []
     found, whole = (first - second).peel()
     while True:
-        differing[open_texts[whole]] = found[whole]
+        done = whole[found.owner]
+        parts.append((found.value[done], open_texts[found.owner[done]], found.side[done]))
         open_texts = open_texts[~whole]
         if not len(open_texts):
-            break
+            return Differences(*map(np.concatenate, zip(*parts)))
         cells *= 2
         found, whole = (sketch(one.of(open_texts), cells) - sketch(two.of(open_texts), cells)).peel()
+
+
+def likeness(one: Digests, two: Digests, differing: Differences) -> np.ndarray:
+    """Share of paragraph pieces, from 0 to 1, that each two texts have in common; 1 for two empty texts."""
     total = np.bincount(one.owner, minlength=one.texts) + np.bincount(two.owner, minlength=two.texts)
-    return 1 - differing / np.maximum(total, 1)
+    return 1 - np.bincount(differing.owner, minlength=one.texts) / np.maximum(total, 1)
 
 
 def compare_texts(text: Column, *others: Column) -> Column:
     """Fingerprint a text column and others, and compare the first with each of the others.
 
-    Returns a struct of ``fingerprints`` (one string per column, in order) and ``near`` (the
-    likeness to each of the others).  Equal texts have equal fingerprints; a null text counts
-    as empty.
+    Returns a struct of ``fingerprints`` (one string per column, in order), ``near`` (the
+    likeness to each of the others) and ``changes`` (for each of the others, the digests of the
+    pieces ``removed`` from the first text and ``added`` in the other).  Equal texts have equal
+    fingerprints; a null text counts as empty.  Repeated rows give equal results, an empty table
+    gives none, and a text may have any length.
     """
-    @F.arrow_udf("struct<fingerprints: array<string>, near: array<double>>")
+    kind = pa.struct({"fingerprints": pa.list_(pa.string()), "near": pa.list_(pa.float64()), "changes": pa.list_(_CHANGES)})
+
+    @F.arrow_udf("struct<fingerprints: array<string>, near: array<double>, changes: array<struct<removed: array<long>, added: array<long>>>>")
     def compared(*columns: pa.Array) -> pa.Array:
-        rows = []
+        blocks = []
         for at in range(0, len(columns[0]), _AT_ONCE):
             digests = [paragraph_digests(column.slice(at, _AT_ONCE)) for column in columns]
-            sketches = [sketch(d) for d in digests]
-            near = [likeness(digests[0], d, sketches[0], s) for d, s in zip(digests[1:], sketches[1:])]
-            rows += [{"fingerprints": marks, "near": shares} for marks, shares in
-                     zip(zip(*[s.texts_of() for s in sketches]), np.stack(near, axis=1).tolist() if near else [[]] * digests[0].texts)]
-        return pa.array(rows, pa.struct({"fingerprints": pa.list_(pa.string()), "near": pa.list_(pa.float64())}))
+            sketches, texts = [sketch(d) for d in digests], digests[0].texts
+            found = [differences(digests[0], d, sketches[0], s) for d, s in zip(digests[1:], sketches[1:])]
+            near = [pa.array(likeness(digests[0], d, f)) for d, f in zip(digests[1:], found)]
+            changes = [pa.StructArray.from_arrays([f.lists(texts, 1), f.lists(texts, -1)], fields=list(_CHANGES)) for f in found]
+            marks = [pa.array(s.texts_of(), pa.string()) for s in sketches]
+            blocks.append(pa.StructArray.from_arrays(
+                [_side_by_side(marks, texts, pa.string()), _side_by_side(near, texts, pa.float64()), _side_by_side(changes, texts, _CHANGES)],
+                fields=list(kind)))
+        return pa.concat_arrays(blocks) if blocks else pa.array([], kind)
 
     return compared(text, *others)
+
+
+def _side_by_side(columns: list[pa.Array], texts: int, kind: pa.DataType) -> pa.Array:
+    """One list for each text with its value from every column."""
+    width = len(columns)
+    values = pa.concat_arrays(columns).take(pa.array(np.arange(texts * width).reshape(width, texts).T.ravel())) if width else pa.array([], kind)
+    return pa.ListArray.from_arrays(pa.array(np.arange(texts + 1) * width, pa.int32()), values)
+
+
+def compare_fingerprints(first: Column, second: Column) -> Column:
+    """Subtract two stored fingerprints; the texts themselves are not needed.
+
+    Returns a struct of ``removed`` and ``added``, the digests of pieces that only the first or only
+    the second text has, and ``whole``.  Where ``whole`` is false too much differs for the size of the
+    fingerprints: the lists are incomplete, and ``compare_texts`` has to read the texts again.
+    A null fingerprint gives null.
+    """
+    kind = pa.struct({**{field.name: field.type for field in _CHANGES}, "whole": pa.bool_()})
+
+    @F.arrow_udf("struct<removed: array<long>, added: array<long>, whole: boolean>")
+    def subtracted(ones: pa.Array, twos: pa.Array) -> pa.Array:
+        rows = []
+        for one, two in zip(ones.to_pylist(), twos.to_pylist()):
+            if one is None or two is None:
+                rows.append(None)
+                continue
+            found, whole = (Sketches.of_text(one) - Sketches.of_text(two)).peel()
+            rows.append({"removed": found.lists(1, 1)[0].as_py(), "added": found.lists(1, -1)[0].as_py(), "whole": bool(whole[0])})
+        return pa.array(rows, kind)
+
+    return subtracted(first, second)
