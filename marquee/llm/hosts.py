@@ -13,9 +13,7 @@ import re
 from collections.abc import Iterable, Iterator
 from math import log
 
-import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -31,9 +29,10 @@ UNWANTED = (
 #: Other words that addresses often join to them.
 _COMMON = ("best", "buy", "farm", "free", "game", "games", "hot", "live", "mail", "news", "online", "shop", "site", "store",
            "track", "web", "win", "world")
-SLOTS = 1 << 16
 _LONGEST = 24
 _SMOOTHING = 0.1
+#: Evidence is added up in whole billionths, so that the order of rows cannot change a verdict.
+_UNIT = 1_000_000_000
 _TOKENS = re.compile(r"[^\W\d_]+|\d+")
 
 
@@ -109,74 +108,78 @@ class Segmenter:
         return tuple(word for name in _names(host) + _names(path) for word in self.split(name))
 
 
-def _slot(word: str) -> int:
-    return xxhash.xxh32_intdigest(word) % SLOTS
-
-
 @F.arrow_udf(ArrayType(StringType()))
 def _names_in(texts: pa.Array) -> pa.Array:
     return pa.array([_names(text) for text in texts.to_pylist()], pa.list_(pa.string()))
 
 
+@F.arrow_udf(ArrayType(StringType()))
+def _parts_of(names: pa.Array) -> pa.Array:
+    """All different stretches of 2 to 24 letters of each name."""
+    return pa.array([list({name[start:end] for start in range(len(name)) for end in range(start + 2, min(start + _LONGEST, len(name)) + 1)})
+                     for name in names.to_pylist()], pa.list_(pa.string()))
+
+
 def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
     """Split each distinct ``name`` into its most probable words, given the counts of all ``words``.
 
-    Returns ``name``, the ``slots`` of its words and whether one of them is ``unwanted``.  The counts
+    Returns ``name``, its ``words`` and whether one of them is ``unwanted``.  The counts
     of all parts of a name are looked up by a join, so the number of words has no bound.
     """
     fixed = sorted(set(UNWANTED + _COMMON))
     held = {row["word"]: row["count"] for row in words.where(F.col("word").isin(fixed)).collect()}
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     segmenter, unwanted = Segmenter(held, total, distinct - len(held)), frozenset(UNWANTED)
-    parts = F.expr(f"""array_distinct(flatten(transform(sequence(1, length(name) - 1), i ->
-        transform(sequence(2, least({_LONGEST}, length(name) - i + 1)), size -> substr(name, i, size)))))""")
-    known = (names.where("length(name) > 1").select("name", F.explode(parts).alias("word")).join(words.where(~F.col("word").isin(fixed)), "word")
-             .groupBy("name").agg(F.collect_list(F.struct("word", "count")).alias("known")))
+    # Parts carry a short key in place of the name.  Two names with one key only see each other's words as well, which fit neither.
+    names = names.withColumn("key", F.xxhash64("name"))
+    known = (names.where("length(name) > 1").select("key", F.explode(_parts_of("name")).alias("word")).join(words.where(~F.col("word").isin(fixed)), "word")
+             .groupBy("key").agg(F.collect_list(F.struct("word", "count")).alias("known")))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [segmenter.split(name, [(part["word"], part["count"]) for part in known or ()])
                      for name, known in zip(batch.column("name").to_pylist(), batch.column("known").to_pylist())]
             yield pa.RecordBatch.from_pydict({
-                "name": batch.column("name"), "slots": pa.array([[_slot(word) for word in name] for name in found], pa.list_(pa.int32())),
+                "name": batch.column("name"), "words": pa.array(found, pa.list_(pa.string())),
                 "unwanted": pa.array([not unwanted.isdisjoint(name) for name in found], pa.bool_())})
 
-    return names.join(known, "name", "left").select("name", "known").mapInArrow(rows, "name string, slots array<int>, unwanted boolean")
+    return names.join(known, "key", "left").select("name", "known").mapInArrow(rows, "name string, words array<string>, unwanted boolean")
 
 
 def address_words(addresses: DataFrame, words: DataFrame) -> DataFrame:
-    """Each distinct ``host`` and ``path``, how often it occurs (``n``), its words' ``slots`` and whether it is an example to block.
+    """Each distinct ``address``, how often it occurs (``n``), its ``words`` and whether it is an example to block.
 
-    Only the host's words decide that, so that words of paths are weighed by where they occur.
+    ``addresses`` has ``address``, a short key, beside ``host`` and ``path``.  Only the host's words decide
+    what to block, so that words of paths are weighed by where they occur.
     """
-    named = (addresses.groupBy("host", "path").agg(F.count("*").alias("n"))
+    named = (addresses.groupBy("address").agg(F.count("*").alias("n"), F.first("host").alias("host"), F.first("path").alias("path"))
              .withColumn("in_host", _names_in("host")).withColumn("in_path", _names_in("path"))
-             .select("host", "path", "n", F.explode_outer(F.expr(
+             .select("address", "n", F.explode_outer(F.expr(
                  "concat(transform(in_host, name -> struct(name, true AS of_host)), transform(in_path, name -> struct(name, false AS of_host)))"))
-                 .alias("part")).select("host", "path", "n", "part.*").checkpoint())
+                 .alias("part")).select("address", "n", "part.*").checkpoint())
     names = split_names(named.where("name is not null").select("name").distinct(), words)
-    return (named.join(names, "name", "left").groupBy("host", "path", "n")
-            .agg(F.flatten(F.collect_list("slots")).alias("slots"), F.coalesce(F.max(F.col("unwanted") & F.col("of_host")), F.lit(False)).alias("blocked")))
+    return (named.join(names, "name", "left").groupBy("address", "n")
+            .agg(F.flatten(F.collect_list(names.words)).alias("words"), F.coalesce(F.max(F.col("unwanted") & F.col("of_host")), F.lit(False)).alias("blocked")))
 
 
-def train_word_weights(examples: DataFrame) -> np.ndarray:
-    """Evidence of each word slot for blocking, as log odds; the last weight is the prior.
+def word_evidence(examples: DataFrame) -> tuple[DataFrame, float]:
+    """How much each word speaks for blocking, and the evidence that any address starts with, as log odds.
 
-    ``examples`` has the columns ``n``, ``slots`` and ``blocked``.  Words are counted into a fixed
-    number of slots.
+    ``examples`` has the columns ``n``, ``words`` and ``blocked``.  Every word has counts of its own in
+    the table returned (``word``, ``evidence``), so rare words never share the weight of others.
     """
-    counts = np.zeros((2, SLOTS + 1))
-    slots = F.explode(F.concat("slots", F.array(F.lit(SLOTS))))
-    for blocked, slot, n in examples.select("blocked", slots.alias("slot"), "n").groupBy("blocked", "slot").sum("n").collect():
-        counts[int(blocked), slot] = n
-    words = counts[:, :SLOTS]
-    seen = words.any(axis=0)
+    def counted(blocked: bool) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("blocked") == blocked, F.col("n"))), F.lit(0))
+
+    counts = (examples.select(F.explode("words").alias("word"), "blocked", "n").groupBy("word")
+              .agg(counted(False).alias("allowed"), counted(True).alias("refused")).checkpoint())
+    distinct, allowed, refused = counts.agg(F.count("*"), *[F.coalesce(F.sum(c), F.lit(0)) for c in ("allowed", "refused")]).first()
     # Each class is smoothed towards all addresses: a rare word is no evidence just because one class is small.
-    weight = _SMOOTHING * (seen.sum() + 1)
-    shares = (words[:, seen] + weight * words[:, seen].sum(axis=0) / max(1, words.sum())) / (words.sum(axis=1, keepdims=True) + weight)
-    evidence = np.zeros(SLOTS)
-    evidence[seen] = np.log(shares[1]) - np.log(shares[0])
-    return np.append(evidence, log(counts[1, SLOTS] + 1) - log(counts[0, SLOTS] + 1))
+    weight = _SMOOTHING * (distinct + 1)
+    common = (F.col("allowed") + F.col("refused")) * F.lit(weight / max(1, allowed + refused))
+    evidence = F.log((F.col("refused") + common) / F.lit(refused + weight)) - F.log((F.col("allowed") + common) / F.lit(allowed + weight))
+    clean, unwanted = examples.agg(counted(False), counted(True)).first()
+    return counts.select("word", evidence.alias("evidence")), log(unwanted + 1) - log(clean + 1)
 
 
 def filter_urls(pages: DataFrame, block: list[str], allow: list[str], id_column: str = "page_id", url_column: str = "url",
@@ -190,16 +193,15 @@ def filter_urls(pages: DataFrame, block: list[str], allow: list[str], id_column:
     checkpoint_root(pages.sparkSession)
     url = F.col(f"`{url_column}`")
     addresses = pages.select(F.col(f"`{id_column}`").alias("id"), host_of(url).alias("host"), path_of(url).alias("path"))
-    examples = address_words(addresses.select("host", "path"), word_counts(pages, html_column).checkpoint()).checkpoint()
-    weights = train_word_weights(examples)
-
-    @F.arrow_udf("double")
-    def odds(slots: pa.Array) -> pa.Array:
-        return pa.array([float(weights[sorted(found)].sum() + weights[-1]) if found else float(weights[-1]) for found in slots.to_pylist()], pa.float64())
-
-    scored = examples.select("host", "path", odds("slots").alias("block_odds"))
+    # A path begins with a slash or is empty, so host and path joined stand for one address only.
+    addresses = addresses.withColumn("address", F.unhex(F.sha2(F.concat("host", "path"), 256)))
+    examples = address_words(addresses.select("address", "host", "path"), word_counts(pages, html_column).checkpoint()).checkpoint()
+    evidence, prior = word_evidence(examples)
+    units = F.coalesce(F.sum(F.round(F.col("evidence") * _UNIT).cast("long")), F.lit(0))
+    scored = (examples.select("address", F.explode_outer("words").alias("word")).join(evidence, "word", "left")
+              .groupBy("address").agg((units / _UNIT + F.lit(prior)).alias("block_odds")))
     rule = matching_rule(F.col("host"), F.col("path"), block + allow)
-    judged = addresses.join(scored, ["host", "path"]).withColumn("rule", rule)
+    judged = addresses.join(scored, "address").withColumn("rule", rule)
     blocked = F.when(F.col("rule").isNotNull(), F.col("rule").isin(block)).otherwise((F.col("block_odds") > 0) & (F.col("host") != ""))
     return judged.select(F.col("id").alias(id_column), "host", "path", "rule",
                          F.when(blocked, "block").otherwise("allow").alias("verdict"), "block_odds")

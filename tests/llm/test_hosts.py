@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from marquee.llm.hosts import Segmenter, filter_urls, split_names
+import math
+
+import pytest
+
+from marquee.llm.hosts import Segmenter, filter_urls, split_names, word_evidence
 
 BLOCK, ALLOW = ["net/", "example.com/de/"], ["example.net/en/", "org/fr/"]
 
@@ -39,7 +43,7 @@ def test_rare_words_count_among_many(spark):
     frequent = spark.range(60_000).selectExpr("translate(string(id + 100000), '0123456789', 'qwrtzpsdfg') AS word", "100L AS count")
     words = frequent.union(spark.createDataFrame([("middlesex", 2), ("alphabet", 2), ("middle", 900), ("alpha", 900)], "word string, count long"))
     names = spark.createDataFrame([("middlesex",), ("alphabet",), ("alphacasino",), ("x",)], "name string")
-    found = {r.name: (len(r.slots), r.unwanted) for r in split_names(names, words).collect()}
+    found = {r.name: (len(r.words), r.unwanted) for r in split_names(names, words).collect()}
     assert found == {"middlesex": (1, False), "alphabet": (1, False), "alphacasino": (2, True), "x": (1, False)}
 
 
@@ -50,3 +54,29 @@ def test_paths_of_clean_hosts_may_hold_listed_words(spark):
     found = filter_urls(pages, BLOCK, ALLOW).collect()
     assert {r.host for r in found if r.verdict == "block"} == {"free-casino.example.org"}
     assert {r.host for r in found if r.verdict == "allow"} == {"garden.example.org", "reading.example.org"}
+
+
+def test_clean_words_keep_their_own_weight(spark):
+    clean = ["stats", "weather", "library", "recipes", "museum", "orchard"]
+    urls = [f"https://xxx.example.org/{i}" for i in range(20)] + [f"https://{host}.example.org/{i}" for host in clean for i in range(5)]
+    urls += ["https://statistics.example.org/1"]
+    pages = spark.createDataFrame([(i, u, f"<p>{' '.join(clean)} statistics</p>") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    assert {r.host for r in filter_urls(pages, BLOCK, ALLOW).collect() if r.verdict == "block"} == {"xxx.example.org"}
+
+
+def test_weights_equal_counts_by_hand(spark):
+    examples = spark.createDataFrame([(3, ["a", "b"], False), (2, ["b", "c", "c"], True), (1, [], False)], "n long, words array<string>, blocked boolean")
+    table, prior = word_evidence(examples)
+    counts, weight = {"a": (3, 0), "b": (3, 2), "c": (0, 4)}, 0.1 * 4
+    for word, evidence in table.collect():
+        allowed, refused = counts.pop(word)
+        common = weight * (allowed + refused) / 12
+        assert evidence == pytest.approx(math.log((refused + common) / (6 + weight)) - math.log((allowed + common) / (6 + weight)))
+    assert not counts and prior == pytest.approx(math.log(3 / 5))
+
+
+def test_very_long_addresses_and_extra_columns(spark):
+    rows = [(1, "https://garden.example.org/" + "reading/" * 20_000, "<p>garden reading</p>", "a"), (2, "https://garden.example.org/" + "readinggarden" * 4000, None, None), (1, "https://garden.example.org/en", None, None),
+            (1, "https://garden.example.org/en", None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string")
+    assert [r.verdict for r in filter_urls(pages, BLOCK, ALLOW).collect()] == ["allow"] * 4
