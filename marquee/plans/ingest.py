@@ -109,7 +109,7 @@ def catalogue_ingest(spark: SparkSession, base: str, out_dir: str | None = None)
         "table_name", "rows_read", "rows_kept", F.coalesce(F.col("rows_rejected"), F.lit(0)).alias("rows_rejected"))
 
 
-def _valid_sql(name: str) -> str:
+def valid_sql(name: str) -> str:
     rules = [f"{c} IS NOT NULL" for c in FILLED[name]]
     if name == "ratings":
         rules += ["rating BETWEEN 1.0 AND 10.0", "votes >= 0"]
@@ -122,6 +122,6 @@ def _valid_sql(name: str) -> str:
 
 CATALOGUE_INGEST_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{t}' AS table_name, count(*) AS rows_read,
-       count(*) FILTER (WHERE coalesce({_valid_sql(t)}, false)) AS rows_kept,
-       count(*) FILTER (WHERE NOT coalesce({_valid_sql(t)}, false)) AS rows_rejected FROM {t}"""
+       count(*) FILTER (WHERE coalesce({valid_sql(t)}, false)) AS rows_kept,
+       count(*) FILTER (WHERE NOT coalesce({valid_sql(t)}, false)) AS rows_rejected FROM {t}"""
     for t in INGEST_TABLES)

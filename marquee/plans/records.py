@@ -10,15 +10,13 @@ from marquee.session import new_work_dir
 from marquee.sources.catalogue import read_table
 
 
-def catalogue_records(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Write each title with its genres, names, rating and credits to ``<out>/records``; return it.
+def records_of(titles: DataFrame, akas: DataFrame, ratings: DataFrame, people: DataFrame, crew: DataFrame) -> DataFrame:
+    """Each title with its genres, names, rating and credits.
 
     Lists are free of repeats and sorted, and empty where a title has nothing to list.  Repeated
     names and credits are dropped before the lists are built, so a list is no longer than what
     it shows.
     """
-    titles, akas, ratings, people, crew = (
-        read_table(spark, base, name) for name in ("titles", "akas", "ratings", "people", "crew"))
     names = (akas.select("title_id", "title").distinct()
              .groupBy("title_id").agg(F.sort_array(F.collect_list("title")).alias("names")))
     credited = (crew.select("title_id", "person_id", "category").distinct()
@@ -28,14 +26,19 @@ def catalogue_records(spark: SparkSession, base: str, out_dir: str | None = None
     # Sorted by person and category first; the record shows the name between them.
     credits = F.transform("credits", lambda c: F.struct(
         c["person_id"].alias("person_id"), c["name"].alias("name"), c["category"].alias("category")))
-    records = (titles.join(ratings, "title_id", "left").join(names, "title_id", "left")
-               .join(credited, "title_id", "left")
-               .select("title_id", "type", "primary_title", "premiered",
-                       F.coalesce(F.sort_array(distinct_tokens("genres")), F.array().cast("array<string>")).alias("genres"),
-                       F.coalesce("names", F.array().cast("array<string>")).alias("names"),
-                       "rating", "votes",
-                       F.coalesce(credits, F.array().cast("array<struct<person_id:string,name:string,category:string>>"))
-                       .alias("credits")))
+    return (titles.join(ratings, "title_id", "left").join(names, "title_id", "left")
+            .join(credited, "title_id", "left")
+            .select("title_id", "type", "primary_title", "premiered",
+                    F.coalesce(F.sort_array(distinct_tokens("genres")), F.array().cast("array<string>")).alias("genres"),
+                    F.coalesce("names", F.array().cast("array<string>")).alias("names"),
+                    "rating", "votes",
+                    F.coalesce(credits, F.array().cast("array<struct<person_id:string,name:string,category:string>>"))
+                    .alias("credits")))
+
+
+def catalogue_records(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write each title's complete record to ``<out>/records``; return the records."""
+    records = records_of(*[read_table(spark, base, name) for name in ("titles", "akas", "ratings", "people", "crew")])
     out = out_dir or new_work_dir(spark, "catalogue_records")
     records.write.mode("overwrite").parquet(f"{out}/records")
     return spark.read.parquet(f"{out}/records")
