@@ -4,8 +4,8 @@ Each job reads the files present in a source folder as a stream
 (``trigger(availableNow=True)``), keeps its progress in a checkpoint folder
 and writes to output folders below ``out_dir``.  Running it again with the
 same folders continues after the last committed batch, so a restart neither
-loses nor repeats input.  By default the source is ``<base>/<table>.parquet``
-picked out of ``base`` by a file-name filter.
+loses nor repeats input.  By default the source is ``<base>/<table>.parquet``,
+a file or a folder of part files.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from marquee.plans.votes import arrivals_for_closed_days
 from marquee.session import new_work_dir
 from marquee.sources.catalogue import read_table
 from marquee.streaming import votes as sv
-from marquee.streaming.sources import table_stream
+from marquee.streaming.sources import stored_table, table_stream
 
 
 def _votes(spark: SparkSession, base: str, source: str | None, file_glob: str | None,
            max_files: int | None) -> DataFrame:
     if source is None:
-        source, file_glob = base, file_glob or "user_votes.parquet"
+        source = base if file_glob else stored_table(base, "user_votes")
     return table_stream(spark, source, "user_votes", file_glob, max_files)
 
 
@@ -94,7 +94,7 @@ def stream_daily_title_votes(spark: SparkSession, base: str, out_dir: str | None
     """Valid votes and score sums per (UTC day of casting, title), late events included."""
     out = out_dir or new_work_dir(spark, "stream_daily_title_votes")
     _daily(spark, base, out, source, file_glob, max_files_per_trigger, trending=False)
-    return spark.read.parquet(f"{out}/windows").select("day", "title_id", "votes", "score_sum")
+    return sv.daily_windows(spark, f"{out}/windows")
 
 
 def stream_trending_daily(spark: SparkSession, base: str, out_dir: str | None = None,
@@ -103,7 +103,7 @@ def stream_trending_daily(spark: SparkSession, base: str, out_dir: str | None =
     """The ten most voted titles of each UTC day, maintained from the daily windows."""
     out = out_dir or new_work_dir(spark, "stream_trending_daily")
     _daily(spark, base, out, source, file_glob, max_files_per_trigger, trending=True)
-    return spark.read.parquet(f"{out}/trending").select("day", "rank", "title_id", "votes")
+    return sv.trending_titles(spark, f"{out}/trending")
 
 
 def _complete_mode(spark: SparkSession, result: DataFrame, out: str, name: str) -> DataFrame:

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.sources.catalogue import SCHEMAS
+from marquee.sources.catalogue import SCHEMAS, table_path
+
+
+def stored_table(base: str, name: str) -> str:
+    """A pattern for the table ``name`` below ``base``, whether it is one file or a folder of part files.
+
+    A plain path to a single file cannot be streamed; the braces make it a pattern, which can.
+    """
+    return table_path(base, f"{{{name}}}")
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,

@@ -18,6 +18,7 @@ of the stream's progress) leaves the tables as one run would.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -56,15 +57,15 @@ _TRENDING_SCHEMA = T.StructType([
     T.StructField("month", T.DateType())])
 
 
-def _ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition: str) -> None:
-    """Create an empty partitioned table at ``path`` unless one is there already."""
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType, *partition: str) -> None:
+    """Create an empty table at ``path`` unless one is there already."""
     try:
         spark.read.schema(schema).parquet(path)
         return
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    spark.createDataFrame([], schema).write.mode("append").partitionBy(partition).parquet(path)
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition).parquet(path)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -92,41 +93,44 @@ def _keys_of(df: DataFrame, col: str) -> list:
 
 # ---------------------------------------------------------------- clean log
 
-def append_new_events(batch: DataFrame, log_dir: str) -> DataFrame:
+def append_new_events(batch: DataFrame, log_dir: str) -> list[dt.date]:
     """Append the batch's unseen events to ``<log_dir>/clean`` and ``<log_dir>/quarantine``.
 
     The clean log is partitioned by day of casting and the (small)
     quarantine by month, so checking for replays reads only the partitions
-    of the days (months) the batch holds.  Returns the batch's distinct events (valid
-    or not) with their ``day``.  The batch is fixed for a given batch id, so
-    recomputing these frames within the batch gives the same rows.
+    of the days (months) the batch holds.  Returns the days of the batch's events,
+    valid or not.
     """
     spark = batch.sparkSession
     clean_path, quarantine_path = f"{log_dir}/clean", f"{log_dir}/quarantine"
-    _ensure_table(spark, clean_path, _LOG_SCHEMA, "day")
-    _ensure_table(spark, quarantine_path, _QUARANTINE_SCHEMA, "month")
-    events = (batch.dropDuplicates(["vote_id"])
-              .select(*[normalize_client("client").alias("client") if c == "client" else F.col(c)
-                        for c in VOTE_COLUMNS], utc_day("voted_at").alias("day")))
+    ensure_table(spark, clean_path, _LOG_SCHEMA, "day")
+    ensure_table(spark, quarantine_path, _QUARANTINE_SCHEMA, "month")
     ok = valid_score("score")
+
+    def once(votes: DataFrame) -> DataFrame:
+        return votes.dropDuplicates(["vote_id"]).select(
+            *[normalize_client("client").alias("client") if c == "client" else F.col(c) for c in VOTE_COLUMNS],
+            utc_day("voted_at").alias("day"))
+
     # Spark does not prune partitions of the build side of an anti join by itself, so the days
     # (and months) of the batch, a short list, filter the logged partitions explicitly.
-    days = _keys_of(events, "day")
+    days = _keys_of(batch.select(utc_day("voted_at").alias("day")), "day")
     months = sorted({d.replace(day=1) for d in days if d is not None})
-    seen_clean = (_read(spark, clean_path, _LOG_SCHEMA).where(F.col("day").isin(days))
-                  .select("day", "vote_id"))
-    new_clean = events.where(ok).join(seen_clean, ["day", "vote_id"], "left_anti")
+    seen_clean = _read(spark, clean_path, _LOG_SCHEMA).where(F.col("day").isin(days)).select("vote_id")
+    # Copies are equal, so each kind of event is picked out before copies are dropped.
+    new_clean = once(batch.where(ok)).join(seen_clean, "vote_id", "left_anti")
     _append_partitions(new_clean.select(*_LOG_SCHEMA.fieldNames()), clean_path, "day")
-    invalid = events.where(~ok).withColumn("month", F.trunc("day", "month"))
+    invalid = once(batch.where(~ok)).withColumn("month", F.trunc("day", "month"))
     seen_bad = (_read(spark, quarantine_path, _QUARANTINE_SCHEMA).where(F.col("month").isin(months))
-                .select("month", "vote_id"))
-    new_bad = invalid.join(seen_bad, ["month", "vote_id"], "left_anti")
+                .select("vote_id"))
+    new_bad = invalid.join(seen_bad, "vote_id", "left_anti")
     _append_partitions(new_bad.select(*_QUARANTINE_SCHEMA.fieldNames()), quarantine_path, "month")
-    return events
+    return days
 
 
 def clean_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """The clean vote log written by the stream, in the batch job's columns."""
+    ensure_table(spark, f"{log_dir}/clean", _LOG_SCHEMA, "day")
     return _read(spark, f"{log_dir}/clean", _LOG_SCHEMA).select(*VOTE_COLUMNS)
 
 
@@ -149,7 +153,7 @@ def current_table(spark: SparkSession, current_dir: str) -> DataFrame:
 
     Votes are told apart by their ids, so a replay in a later batch does not count again.
     """
-    _ensure_table(spark, current_dir, _CURRENT_SCHEMA, "batch")
+    ensure_table(spark, current_dir, _CURRENT_SCHEMA, "batch")
     folded = _read(spark, current_dir, _CURRENT_SCHEMA).groupBy("user_id", "title_id").agg(
         F.max(F.struct("voted_at", "vote_id", "score")).alias("latest"),
         F.size(F.array_distinct(F.flatten(F.collect_list("vote_ids")))).cast("bigint").alias("n_votes"))
@@ -163,12 +167,10 @@ def refreshed_ratings(published: DataFrame, current_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily windows
 
-def refresh_days(events: DataFrame, log_dir: str, windows_dir: str,
+def refresh_days(spark: SparkSession, days: list[dt.date], log_dir: str, windows_dir: str,
                  trending_dir: str | None = None, k: int = TRENDING_LENGTH) -> None:
     """Recompute the daily (day, title) windows, and optionally the trending lists, of touched days."""
-    spark = events.sparkSession
-    _ensure_table(spark, windows_dir, _WINDOW_SCHEMA, "day")
-    days = _keys_of(events, "day")
+    ensure_table(spark, windows_dir, _WINDOW_SCHEMA, "day")
     if not days:
         return
     logged = _read(spark, f"{log_dir}/clean", _LOG_SCHEMA).where(F.col("day").isin(days))
@@ -177,7 +179,7 @@ def refresh_days(events: DataFrame, log_dir: str, windows_dir: str,
                .select(*_WINDOW_SCHEMA.fieldNames()))
     _overwrite_partitions(windows, windows_dir, "day")
     if trending_dir is not None:
-        _ensure_table(spark, trending_dir, _TRENDING_SCHEMA, "month")
+        ensure_table(spark, trending_dir, _TRENDING_SCHEMA, "month")
         months = F.trunc("day", "month")
         touched = [r[0] for r in spark.createDataFrame([(d,) for d in days], "day date")
                    .select(months).distinct().collect()]
@@ -187,6 +189,18 @@ def refresh_days(events: DataFrame, log_dir: str, windows_dir: str,
                               trending_dir, "month")
 
 
+def daily_windows(spark: SparkSession, windows_dir: str) -> DataFrame:
+    """The votes and score sums per day and title."""
+    ensure_table(spark, windows_dir, _WINDOW_SCHEMA, "day")
+    return _read(spark, windows_dir, _WINDOW_SCHEMA).select("day", "title_id", "votes", "score_sum")
+
+
+def trending_titles(spark: SparkSession, trending_dir: str) -> DataFrame:
+    """The most voted titles per day."""
+    ensure_table(spark, trending_dir, _TRENDING_SCHEMA, "month")
+    return _read(spark, trending_dir, _TRENDING_SCHEMA).select("day", "rank", "title_id", "votes")
+
+
 # ---------------------------------------------------------------- running a stream
 
 def run_stream(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_dir: str,
@@ -219,8 +233,8 @@ def current_votes_sink(current_dir: str) -> Callable[[DataFrame, int], None]:
 
 def daily_sink(log_dir: str, windows_dir: str, trending_dir: str | None = None) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        events = append_new_events(batch, log_dir)
-        refresh_days(events, log_dir, windows_dir, trending_dir)
+        days = append_new_events(batch, log_dir)
+        refresh_days(batch.sparkSession, days, log_dir, windows_dir, trending_dir)
     return sink
 
 

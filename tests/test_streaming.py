@@ -115,6 +115,26 @@ def test_catalogue_streams_equal_batch_counts(spark, data_dir, tmp_path, fn, sql
     assert_same(got, sql, base)
 
 
+FOLDER_CASES = [
+    (jobs.stream_daily_title_votes, jobs.STREAM_DAILY_TITLE_VOTES_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", FOLDER_CASES, ids=[c[0].__name__ for c in FOLDER_CASES])
+def test_tables_stored_as_folders_are_streamed(spark, data_dir, tmp_path, fn, sql):
+    base = os.path.join(data_dir, "odd")
+    for name in ("user_votes", "titles"):
+        _split(os.path.join(base, f"{name}.parquet"), str(tmp_path / f"{name}.parquet"), name, 3)
+    assert_same(fn(spark, str(tmp_path)), sql, base)
+
+
+def test_streams_without_input_give_empty_tables(spark, tmp_path):
+    for name in ("user_votes", "titles"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    for fn, _ in FOLDER_CASES:
+        assert fn(spark, str(tmp_path)).count() == 0
+
+
 def test_replay_check_reads_only_the_batch_days(spark, data_dir, tmp_path, capsys):
     import datetime as dt
 
