@@ -31,7 +31,7 @@ def _votes(spark: SparkSession, base: str, source: str | None, file_glob: str |
 def _titles(spark: SparkSession, base: str, source: str | None, file_glob: str | None,
             max_files: int | None) -> DataFrame:
     if source is None:
-        source, file_glob = base, file_glob or "titles.parquet"
+        source = base if file_glob else stored_table(base, "titles")
     return table_stream(spark, source, "titles", file_glob, max_files)
 
 
@@ -114,7 +114,9 @@ def _complete_mode(spark: SparkSession, result: DataFrame, out: str, name: str)
     (result.writeStream.queryName(name).outputMode("complete").foreachBatch(sink)
      .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True)
      .start().awaitTermination())
-    return spark.read.parquet(f"{out}/table")
+    # Without any input there was no batch, and so no table yet.
+    sv.ensure_table(spark, f"{out}/table", result.schema)
+    return spark.read.schema(result.schema).parquet(f"{out}/table")
 
 
 def stream_title_type_counts(spark: SparkSession, base: str, out_dir: str | None = None,

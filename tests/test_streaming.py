@@ -117,6 +117,7 @@ def test_catalogue_streams_equal_batch_counts(spark, data_dir, tmp_path, fn, sql
 
 FOLDER_CASES = [
     (jobs.stream_daily_title_votes, jobs.STREAM_DAILY_TITLE_VOTES_SQL),
+    (jobs.stream_genre_counts, q.GENRE_COUNTS_SQL),
 ]
 
 
