@@ -119,6 +119,7 @@ FOLDER_CASES = [
     (jobs.stream_daily_title_votes, jobs.STREAM_DAILY_TITLE_VOTES_SQL),
     (jobs.stream_genre_counts, q.GENRE_COUNTS_SQL),
     (jobs.stream_trending_daily, jobs.STREAM_TRENDING_DAILY_SQL),
+    (jobs.stream_title_type_counts, q.TITLES_PER_TYPE_SQL),
 ]
 
 
