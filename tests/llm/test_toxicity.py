@@ -39,6 +39,17 @@ def test_learns_an_insult_and_keeps_odd_rows(spark, documents):
     assert score_toxicity(table.limit(0), labels).count() == 0
 
 
+def test_every_labelled_text_counts(spark, documents):
+    rng = random.Random(8)
+    # Made-up texts; five of 900 have an insult that no other text has.
+    rows = [(i, made_up(rng, i % 4 == 0) + (" Quuxfop!" if i % 180 == 1 else ""), int(i % 4 == 0 or i % 180 == 1)) for i in range(900)]
+    model = train(documents([row[:2] for row in rows]), spark.createDataFrame([(i, toxic) for i, _, toxic in rows], "doc_id long, toxic int"), part=100)
+    slot = letter_words(pa.array(["quuxfop"])).slots[0, 0]
+    assert model.embeddings[slot, 0] > 0
+    found = model.scores(pa.array([text for _, text, _ in rows])) >= 0.5
+    assert np.mean(found == [toxic == 1 for *_, toxic in rows]) > 0.99
+
+
 def test_without_labels_nothing_is_toxic(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     model = train(documents([(1, "some text")]), labels)
