@@ -51,3 +51,8 @@ def test_recommendations_skip_known_titles_and_name_the_reason(spark):
                                     "member string, similar string, shared long, similarity double")
     got = [tuple(r) for r in voters.recommend(current, similar).orderBy("user_id", "rank").collect()]
     assert got == [(1, 1, "d", 0.75, "a"), (1, 2, "e", 0.75, "b")]
+
+
+def test_context_reads_the_vote_log_once(spark, data_dir, capsys):
+    voters.votes_in_context(spark, os.path.join(data_dir, "sf0.001")).explain()
+    assert "user_votes.parquet" not in capsys.readouterr().out
