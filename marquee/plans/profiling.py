@@ -96,23 +96,26 @@ _BLANK = r"(?U)^\s*$"
 def column_null_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per column of the six tables: rows, NULLs, blank text, markers and distinct values.
 
-    Each table is aggregated once, on its stored types; the row of figures is then turned into
-    one row per column.  Blanks and markers are NULL for columns that hold no text.
+    Each column is read by itself and first reduced to one row per value, so a task holds the
+    values of one column only.  Blanks and markers are NULL for columns that hold no text.
     """
-    def figures(field: T.StructField) -> Column:
-        value, rows = F.col(field.name), F.count(F.lit(1))
+    def figures(table: str, field: T.StructField) -> DataFrame:
+        value, n = F.col("value"), F.col("n")
         no_text = F.lit(None).cast("bigint")
         is_text = isinstance(field.dataType, T.StringType)
-        return F.struct(
-            F.lit(field.name).alias("column_name"), rows.alias("total_rows"),
-            (rows - F.count(value)).alias("null_count"),
-            (F.count_if(value.rlike(_BLANK)) if is_text else no_text).alias("blank_count"),
-            (F.count_if(value == F.lit(MISSING_MARKER)) if is_text else no_text).alias("marker_count"),
-            F.count_distinct(value).alias("distinct_values"))
-
-    return _union([
-        read_table(spark, base, table).agg(F.array(*[figures(f) for f in SCHEMAS[table].fields]).alias("columns"))
-        .select(F.lit(table).alias("table_name"), F.inline("columns")) for table in CATALOGUE_TABLES])
+
+        def rows(which: Column) -> Column:
+            return F.coalesce(F.sum(F.when(which, n)), F.lit(0)).cast("bigint")
+
+        values = read_table(spark, base, table).groupBy(F.col(field.name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        return values.agg(
+            rows(F.lit(True)).alias("total_rows"), rows(value.isNull()).alias("null_count"),
+            (rows(value.rlike(_BLANK)) if is_text else no_text).alias("blank_count"),
+            (rows(value == F.lit(MISSING_MARKER)) if is_text else no_text).alias("marker_count"),
+            F.count(value).alias("distinct_values"),
+        ).select(F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
+
+    return _union([figures(table, field) for table in CATALOGUE_TABLES for field in SCHEMAS[table].fields])
 
 
 def _profile_sql(table: str, field: T.StructField) -> str:

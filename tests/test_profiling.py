@@ -32,3 +32,9 @@ def test_matches_sql(spark, data_dir, folder, fn, sql):
 def test_genre_audit_lists_every_class(spark, data_dir):
     rows = p.genre_marker_audit(spark, os.path.join(data_dir, "sf0.001")).collect()
     assert [r["class"] for r in rows] == list(p.GENRE_DIRT_CLASSES)
+
+
+def test_null_profile_keeps_one_column_at_a_time(spark, data_dir):
+    # Several distinct counts in one pass would copy each row for every column.
+    plan = p.column_null_profile(spark, os.path.join(data_dir, "odd"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
