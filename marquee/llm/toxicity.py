@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -170,13 +171,22 @@ def _split(rows: pa.Table) -> tuple[Examples, Examples]:
     return texts.of(np.delete(order, np.s_[::5])), texts.of(order[::5])
 
 
-def _summed(parts: DataFrame, visit: Callable[[Examples, Examples], np.ndarray]) -> np.ndarray:
-    """The sum of the numbers that ``visit`` makes of each part's texts to learn from and to judge by."""
+def _sums_by_core(parts: DataFrame, visit: Callable[[Examples, Examples], np.ndarray]) -> RDD:
+    """The numbers that ``visit`` makes of each part's texts to learn from and to judge by, in a partition for each core.
+
+    Each core adds up its parts before anything is shuffled, so what is sent does not grow with the texts.
+    """
     def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if rows := [batch for batch in batches if len(batch)]:
             yield pa.RecordBatch.from_pydict({"sums": pa.array([visit(*_split(pa.Table.from_batches(rows))).astype(np.float32).tobytes()], pa.binary())})
 
-    return parts.mapInArrow(visited, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums, np.float32)).treeReduce(np.add)
+    cores = parts.sparkSession.sparkContext.defaultParallelism
+    return parts.mapInArrow(visited, "sums binary").rdd.coalesce(cores).map(lambda row: np.frombuffer(row.sums, np.float32))
+
+
+def _summed(parts: DataFrame, visit: Callable[[Examples, Examples], np.ndarray]) -> np.ndarray:
+    """The sum of the numbers of all parts."""
+    return _sums_by_core(parts, visit).treeReduce(np.add)
 
 
 def _word_counts(learned: Examples, _: Examples) -> np.ndarray:
@@ -372,9 +382,10 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
                 .agg(F.max(F.col(f"`{label_column}`").cast("int")).alias("toxic")))
     texts = documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
     checkpoint_root(documents.sparkSession)
-    # The parts are of equal size, and stored so that every round sees the same ones.
-    parts = (texts.join(labelled, "id").select(F.xxhash64("id").alias("code"), "text", "toxic")
-             .repartition(-(-labelled.count() // part) or 1).sortWithinPartitions("code", "text").select("text", "toxic")
+    # The parts are of about equal size, and stored so that every round sees the same ones.
+    number = -(-labelled.count() // part) or 1
+    parts = (texts.repartition(number, "id").join(labelled.repartition(number, "id").hint("shuffle_hash"), "id")
+             .select(F.xxhash64("id").alias("code"), "text", "toxic").sortWithinPartitions("code", "text").select("text", "toxic")
              .mapInArrow(_training_words, "toxic int, language long, slots binary").checkpoint())
     model = None if parts.isEmpty() else fit(parts)
     if model is None:

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from marquee.llm import jobs
+from marquee.llm import jobs, toxicity
 from marquee.llm.toxicity import FUNCTION_WORDS, best_limit, calibrate, guess_languages, letter_words, score_toxicity, train
 
 
@@ -64,3 +64,8 @@ def test_limits_separate_classes_by_language():
     assert 1 < limits[0] < 2 and -4 < limits[1] < -3
     words = letter_words(pa.array(["La casa y los libros", "Der Hund und die Katze", "xyz", None]))
     assert guess_languages(words.hashes, words.first).tolist() == [3, 1, len(FUNCTION_WORDS), len(FUNCTION_WORDS)]
+
+
+def test_cores_add_up_their_parts_before_sending(spark):
+    parts = spark.range(100, numPartitions=40)
+    assert toxicity._sums_by_core(parts, toxicity._word_counts).getNumPartitions() <= spark.sparkContext.defaultParallelism
