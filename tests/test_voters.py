@@ -56,3 +56,12 @@ def test_recommendations_skip_known_titles_and_name_the_reason(spark):
 def test_context_reads_the_vote_log_once(spark, data_dir, capsys):
     voters.votes_in_context(spark, os.path.join(data_dir, "sf0.001")).explain()
     assert "user_votes.parquet" not in capsys.readouterr().out
+
+
+def test_own_votes_are_shuffled_with_what_likes_give(spark):
+    current = spark.createDataFrame([(1, "a", 9), (1, "b", 2), (2, "a", 8), (3, "b", 7)], "user_id long, title_id string, score long")
+    similar = spark.createDataFrame([("a", "b", 3, 0.5), ("a", "c", 3, 0.25)], "member string, similar string, shared long, similarity double")
+    found = voters.recommend(current, similar)
+    # A join with the votes would shuffle all that likes give once more.
+    assert "LeftAnti" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {(1, 1, "c", 0.25, "a"), (2, 1, "b", 0.5, "a"), (2, 2, "c", 0.25, "a")}
