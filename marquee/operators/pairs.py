@@ -1,16 +1,11 @@
-"""Member pairs sharing at least ``t`` items, found without enumerating every item's pairs.
-
-Pairing all members of every item grows with the square of the largest
-item, and an item holding a large share of all edges would swamp one task.
-This uses the prefix filter of set-similarity joins: order all items from
-rarest to most common; two members sharing at least ``t`` items must share
-one that is not among either member's ``t - 1`` most common items.  So each
-member drops its ``t - 1`` most common items (a per-member top-k with a
-partial limit before the shuffle, safe for members with huge degree), and
-candidate pairs come only from the items that remain.  The most common
-item is always dropped.  Candidates are then verified exactly: the
-lower-degree member of each pair is expanded to its items and matched
-against the other member's edges.
+"""Member pairs sharing at least ``t`` items, without a row for each pair and item.
+
+Shared items are counted between blocks of members (see ``shared``), so what travels grows with the
+links and not with the pairs, and a pair leaves its task only as a finished count.
+
+The pairs within one item grow with the square of its size.  Two members sharing at least ``t``
+items share one outside any ``t - 1`` items, so that many very large items are left out of the
+counting.  What pairs share of them is added afterwards.
 """
 
 from __future__ import annotations
@@ -18,38 +13,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.topk import top_k_per_group
+from marquee.operators.numbering import index_rows
+from marquee.operators.shared import blocks_for, shared_counts
+from marquee.session import stored
 
 
 def pairs_sharing(edges: DataFrame, member: str, item: str, min_shared: int,
                   first: str = "member_a", second: str = "member_b",
-                  shared: str = "shared") -> DataFrame:
-    """Unordered pairs (``first < second``) of members with at least ``min_shared`` common items."""
+                  shared: str = "shared", large: int = 50_000) -> DataFrame:
+    """Unordered pairs (``first < second``) of members with at least ``min_shared`` common items.
+
+    The ``min_shared - 1`` largest items are left out of the counting if they have more than ``large`` members.
+    """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
-    e = edges.select(member, item).where(F.col(member).isNotNull() & F.col(item).isNotNull()).distinct()
-    item_size = e.groupBy(item).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= 2)
-    degree = e.join(item_size, item, "left_semi").groupBy(member).agg(F.count(F.lit(1)).alias("_deg"))
-    useful = (e.join(item_size, item).join(degree.where(F.col("_deg") >= min_shared), member)
-              .select(member, item, "_size", "_deg"))
-    if min_shared > 1:
-        common = top_k_per_group(useful, [member], [F.col("_size").desc(), F.col(item).desc()],
-                                 min_shared - 1, "_r").select(member, item)
-        prefix = useful.join(common, [member, item], "left_anti")
-    else:
-        prefix = useful
-    a = prefix.select(F.col(member).alias("_a"), item, F.col("_deg").alias("_da"))
-    b = prefix.select(F.col(member).alias("_b"), item, F.col("_deg").alias("_db"))
-    candidates = (a.join(b, item).where(F.col("_a") < F.col("_b"))
-                  .select("_a", "_b", "_da", "_db").distinct())
-    # Expand the member with fewer items; match them against the other member's edges.
-    small_first = (F.col("_da") < F.col("_db")) | ((F.col("_da") == F.col("_db")) & (F.col("_a") < F.col("_b")))
-    oriented = candidates.select("_a", "_b",
-                                 F.when(small_first, F.col("_a")).otherwise(F.col("_b")).alias("_x"),
-                                 F.when(small_first, F.col("_b")).otherwise(F.col("_a")).alias("_y"))
-    x_items = useful.select(F.col(member).alias("_x"), item)
-    y_items = useful.select(F.col(member).alias("_y"), item)
-    matched = oriented.join(x_items, "_x").join(y_items, ["_y", item], "left_semi")
-    return (matched.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias(shared))
-            .where(F.col(shared) >= min_shared)
-            .select(F.col("_a").alias(first), F.col("_b").alias(second), F.col(shared).cast("bigint")))
+    links = stored(edges.select(F.col(member).alias("member"), F.col(item).alias("item")).dropna().distinct(), "links")
+    degrees = links.groupBy("item").agg(F.count("*").alias("degree")).where("degree > 1")
+    sizes = links.groupBy("member").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+    # Small numbers stand for the members, in their order.
+    members = stored(index_rows(sizes.select("member"), [F.col("member")], "id"), "members").withColumn("id", F.col("id").cast("int"))
+    numbered = links.join(members, "member").join(degrees, "item").select("id", "item", "degree")
+    left_out = [row["item"] for row in degrees.where(F.col("degree") > large).orderBy(F.desc("degree"), "item").limit(min_shared - 1).collect()]
+    counted = numbered.where(~F.col("item").isin(left_out)) if left_out else numbered
+    pairs = shared_counts(counted, min_shared - len(left_out), blocks_for(links.count()))
+    if left_out:
+        held = numbered.where(F.col("item").isin(left_out)).groupBy("id").agg(F.collect_list("item").alias("held"))
+        both = (pairs.join(held.withColumnsRenamed({"id": "a", "held": "a_held"}), "a", "left")
+                .join(held.withColumnsRenamed({"id": "b", "held": "b_held"}), "b", "left"))
+        # The size of a missing list is null or -1, by the session's settings.
+        common = F.greatest(F.size(F.array_intersect("a_held", "b_held")), F.lit(0))
+        pairs = both.select("a", "b", (F.col("shared") + common).alias("shared"))
+        pairs = pairs.where(F.col("shared") >= min_shared)
+    return (pairs.join(members.select(F.col("id").alias("a"), F.col("member").alias(first)), "a")
+            .join(members.select(F.col("id").alias("b"), F.col("member").alias(second)), "b")
+            .select(first, second, F.col("shared").cast("bigint").alias(shared)))
