@@ -10,6 +10,7 @@ Every output is replaced on a rerun.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,16 +87,18 @@ def catalogue_ingest(spark: SparkSession, base: str, out_dir: str | None = None)
     input and the others what was written, so a lost row shows.
     """
     out = out_dir or new_work_dir(spark, "catalogue_ingest")
-    for name in INGEST_TABLES:
-        check_schema(spark, base, name)
-    rejected = []
+    written, rejected = {}, []
     for name in INGEST_TABLES:
         df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
         ok = row_is_valid(name)
-        df.where(ok).write.mode("overwrite").parquet(f"{out}/clean/{name}")
+        written[f"clean/{name}"] = df.where(ok)
         rejected.append(df.where(~ok).select(F.lit(name).alias("table_name"),
                                              F.to_json(F.struct(*df.columns), _COMPLETE).alias("row")))
-    reduce(lambda a, b: a.unionByName(b), rejected).write.mode("overwrite").parquet(f"{out}/quarantine")
+    written["quarantine"] = reduce(lambda a, b: a.unionByName(b), rejected)
+    # The tables are independent: together they keep the cluster busy while the last tasks of one end.
+    with ThreadPoolExecutor(len(written)) as pool:
+        list(pool.map(lambda name: check_schema(spark, base, name), INGEST_TABLES))
+        list(pool.map(lambda part: part[1].write.mode("overwrite").parquet(f"{out}/{part[0]}"), written.items()))
     quarantine = spark.read.parquet(f"{out}/quarantine").groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rows_rejected"))
     def count_rows(folders: dict[str, str], column: str) -> DataFrame:

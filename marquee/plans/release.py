@@ -8,6 +8,7 @@ newest release, so a failed run leaves them with the one before it.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -63,10 +64,18 @@ def publish(spark: SparkSession, base: str, root: str, m: float = 25000.0, k: in
 
     merge_ratings(published, ratings_of(latest_scores(votes))).write.parquet(f"{folder}/ratings_refreshed")
     ratings = spark.read.parquet(f"{folder}/ratings_refreshed").select("title_id", "rating", "votes")
-    records_of(titles, akas, ratings, people, crew).write.parquet(f"{folder}/records")
-    best = weighted_rank(titles, ratings, "title_id", F.col("type") == "movie", m, k, labels=["primary_title"])
-    chart = number_small(best, [F.col("weighted_rating").desc(), F.col("title_id")], "rank")
-    chart.select("rank", "title_id", "primary_title", "weighted_rating").write.parquet(f"{folder}/chart")
+
+    def write_records() -> None:
+        records_of(titles, akas, ratings, people, crew).write.parquet(f"{folder}/records")
+
+    def write_chart() -> None:
+        best = weighted_rank(titles, ratings, "title_id", F.col("type") == "movie", m, k, labels=["primary_title"])
+        chart = number_small(best, [F.col("weighted_rating").desc(), F.col("title_id")], "rank")
+        chart.select("rank", "title_id", "primary_title", "weighted_rating").write.parquet(f"{folder}/chart")
+
+    with ThreadPoolExecutor(2) as pool:
+        for job in [pool.submit(write_records), pool.submit(write_chart)]:
+            job.result()
 
     number = (_releases(spark, root).agg(F.max("number")).first()[0] or 0) + 1
     spark.createDataFrame([(number, name)], _RELEASES).coalesce(1).write.mode("append").parquet(f"{root}/releases")

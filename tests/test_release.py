@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 
-from marquee.plans import release
+from marquee.plans import ingest, release
 from tests.helpers import assert_same
 
 
@@ -36,3 +37,10 @@ def test_readers_keep_the_last_whole_release(spark, data_dir, tmp_path, monkeypa
     assert release.newest_release(spark, root) == second != first
     assert sorted(release.read_release(spark, root, "chart").collect()) == sorted(chart)
     assert release.read_release(spark, root, "titles").count() > 0
+
+
+def test_tables_do_not_wait_for_each_other(spark, data_dir, tmp_path, monkeypatch):
+    # Nobody passes before all tables are there.
+    together = threading.Barrier(len(ingest.INGEST_TABLES), timeout=60)
+    monkeypatch.setattr(ingest, "check_schema", lambda *_: together.wait())
+    assert ingest.catalogue_ingest(spark, os.path.join(data_dir, "odd"), str(tmp_path)).count() == len(ingest.INGEST_TABLES)
