@@ -10,7 +10,9 @@ import pytest
 
 from marquee.operators.graph import shortest_paths
 from marquee.operators.selection import exact_percentiles
+from marquee.operators.sketches import neighbours_within
 from marquee.plans import approx, graph, votes
+from marquee.sources.catalogue import read_table
 from tests.helpers import assert_same, duck
 
 
@@ -62,12 +64,9 @@ def test_paths_through_a_long_chain(spark):
     assert got["p12"].distance == 12 and got["p12"]["items"] == [f"t{j:02}" for j in range(12)]
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_reach_is_within_its_error(spark, data_dir, folder):
-    base = os.path.join(data_dir, folder)
+def _check_reach(got, base):
     people, titles = _credits(base)
     near = {p: {q for t in ts for q in people[t]} for p, ts in titles.items()}
-    got = {r[0]: r[1:] for r in approx.approx_collaborator_reach(spark, base).collect()}
     assert got.keys() == near.keys()
     for person, (one, two) in got.items():
         exact = len(near[person]) - 1, len(set().union(*(near[q] for q in near[person]))) - 1
@@ -75,6 +74,26 @@ def test_reach_is_within_its_error(spark, data_dir, folder):
             assert abs(estimate - x) <= max(2, 0.15 * x), person
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_reach_is_within_its_error(spark, data_dir, folder):
+    base = os.path.join(data_dir, folder)
+    _check_reach({r[0]: r[1:] for r in approx.approx_collaborator_reach(spark, base).collect()}, base)
+
+
+def test_reach_in_parts_keeps_its_error_and_no_shuffle_files(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {f for f in (str(files.getAllFiles().apply(i)) for i in range(files.getAllFiles().size())) if f.endswith(".data")}
+
+    before = shuffled()
+    reached = neighbours_within(read_table(spark, base, "crew"), "person_id", "title_id", 2, part_links=1000)
+    # Numbering the links leaves a few small files; the sketches of 16 parts would leave hundreds.
+    assert len(shuffled() - before) < 100
+    _check_reach({r[0]: r[1:] for r in reached.collect()}, base)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_retention_is_within_its_error(spark, data_dir, tmp_path, folder):
     base = os.path.join(data_dir, folder)
