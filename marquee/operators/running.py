votes_in_context: cut only titles and users with very many votes into hours

Symptom: every vote was read four more times after the vote log itself, and the hourly sums held nearly as many rows as the votes, since most titles and users have one vote in an hour.
Evidence: over 4 million votes, 20.0 million rows read, 978 MB shuffled, 0.60 GB of disk and 84 MB in the largest task; two thirds of the task time went to hourly sums and to joining them back.
Fix: keys with a large share of the votes are found in one count; only they are summed by the hour, all others in one window. The titles' totals are no longer stored in between.
Effect: at 1 GB of input CPU 1305 -> 828 s, shuffle 9.95 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.73 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6202 -> 3905 s, shuffle 61.11 -> 35.73 GB, spill 0.00 -> 0.00 GB, read 25.98 -> 17.25 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 604 MB; with hot keys, at 1 GB of input CPU 1256 -> 848 s, shuffle 8.99 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.02 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,4 +1,4 @@
-"""Running totals per key that do not put all rows of a key into one task."""
+"""Running totals per key that do not put all rows of a large key into one task."""
 
 from __future__ import annotations
 
@@ -6,20 +6,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def totals_before(rows: DataFrame, key: str, block: Column, order: list[str], totals: dict[str, str]) -> DataFrame:
+def large_keys(rows: DataFrame, keys: list[str]) -> dict[str, list]:
+    """For each key column, the keys with more than a quarter of the rows that a task gets in a shuffle on average.
+
+    So there are at most four of them for each task.  All columns are counted in one pass.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupingSets([[key] for key in keys], *keys).agg(F.count(F.lit(1)).alias("_rows"))
+    # Every row is counted once for each column.
+    total = counts.agg(F.sum("_rows")).scalar()
+    found = counts.where(F.col("_rows") * (4 * tasks * len(keys)) > total).collect()
+    return {key: [row[key] for row in found if row[key] is not None] for key in keys}
+
+
+def totals_before(rows: DataFrame, key: str, block: Column, order: list[str], totals: dict[str, str],
+                  large: list | None = None, source: DataFrame | None = None) -> DataFrame:
     """Add the sums of columns over all earlier rows of the same key; 0 for the first row.
 
     ``totals`` maps each new column to the integer column it sums.  ``block`` cuts a key's rows into
     parts that follow each other in ``order``, such as hours for an order by time.  Each part is
     summed on its own and then raised by the totals of the parts before it, so a key that holds a
-    large share of all rows is spread over as many tasks as it has parts.
+    large share of all rows is spread over as many tasks as it has parts.  Rows without a key or a
+    part are left out.
+
+    Parts cost a second look at the rows and a join.  With ``large``, only these keys are cut.  If
+    ``rows`` are costly to make, ``source`` gives a stored table with the same keys, parts and
+    summed columns, from which the totals of the parts are read.
     """
-    cut = rows.withColumn("_block", block)
+    def cut(table: DataFrame) -> DataFrame:
+        part = block if large is None else F.when(F.col(key).isin(large), block)
+        return table.where(F.col(key).isNotNull() & block.isNotNull()).withColumn("_block", part)
+
     earlier_blocks = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(key, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (cut.groupBy(key, "_block").agg(*[F.sum(column).alias(f"_{name}") for name, column in totals.items()])
-              .select(key, "_block", *[F.coalesce(F.sum(f"_{name}").over(earlier_blocks), F.lit(0)).alias(f"_{name}") for name in totals]))
-    within = cut.withColumns({name: F.coalesce(F.sum(column).over(earlier_rows), F.lit(0)) for name, column in totals.items()})
-    return (within.join(blocks, [key, "_block"])
-            .withColumns({name: F.col(name) + F.col(f"_{name}") for name in totals})
-            .drop("_block", *[f"_{name}" for name in totals]))
+    within = cut(rows).withColumns({name: F.coalesce(F.sum(column).over(earlier_rows), F.lit(0)) for name, column in totals.items()})
+    if large == []:
+        return within.select(*rows.columns, *totals)
+    blocks = (cut(rows if source is None else source).where(F.col("_block").isNotNull())
+              .groupBy(key, "_block").agg(*[F.sum(column).alias(f"_{name}") for name, column in totals.items()])
+              .select(key, "_block", *[F.sum(f"_{name}").over(earlier_blocks).alias(f"_{name}") for name in totals]))
+    return within.join(blocks, [key, "_block"], "left").select(
+        *rows.columns, *[(F.col(name) + F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in totals])

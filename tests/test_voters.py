@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators.running import totals_before
+from marquee.operators.running import large_keys, totals_before
 from marquee.plans import voters
 from tests.helpers import assert_same
 
@@ -45,6 +45,25 @@ def test_totals_of_one_key_are_cut_into_blocks(spark):
     assert got.count() == 10_000
 
 
+def test_only_large_keys_are_cut_into_blocks(spark):
+    rows = spark.range(3_000).selectExpr("if(id % 3 = 0, 'hot', concat('k', id % 500)) AS key", "id % 400 AS other", "id", "id % 7 AS n").localCheckpoint()
+    large = large_keys(rows, ["key", "other"])
+    assert large == {"key": ["hot"], "other": []}
+    part = F.expr("id div 100")
+    whole = totals_before(rows, "key", part, ["id"], {"before": "n"})
+    assert sorted(totals_before(rows, "key", part, ["id"], {"before": "n"}, large["key"], rows).collect()) == sorted(whole.collect())
+    uncut = totals_before(rows, "other", part, ["id"], {"before": "n"}, large["other"])
+    assert "Join" not in uncut._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(uncut.collect()) == sorted(totals_before(rows, "other", part, ["id"], {"before": "n"}).collect())
+
+
+@pytest.mark.parametrize("large", [None, [], ["a"]])
+def test_rows_without_key_or_block_are_left_out(spark, large):
+    rows = spark.createDataFrame([("a", 1, 5), ("a", 2, 6), ("a", None, 7), (None, 1, 8), ("b", 3, 9)], "key string, at long, n long")
+    got = totals_before(rows, "key", F.col("at"), ["at"], {"before": "n"}, large)
+    assert sorted((r.key, r.at, r.before) for r in got.collect()) == [("a", 1, 0), ("a", 2, 5), ("b", 3, 0)]
+
+
 def test_recommendations_skip_known_titles_and_name_the_reason(spark):
     current = spark.createDataFrame([(1, "a", 9), (1, "b", 8), (1, "c", 2), (2, "a", 7)], "user_id long, title_id string, score long")
     similar = spark.createDataFrame([("a", "c", 1, 0.5), ("a", "d", 1, 0.5), ("b", "d", 1, 0.25), ("b", "e", 3, 0.75), ("c", "f", 1, 1.0)],
@@ -58,6 +77,14 @@ def test_context_reads_the_vote_log_once(spark, data_dir, capsys):
     assert "user_votes.parquet" not in capsys.readouterr().out
 
 
+def test_context_reads_the_changes_once_without_large_keys(spark, tmp_path):
+    (spark.range(2_500).selectExpr("id AS vote_id", "id % 50 AS user_id", "concat('t', id div 50) AS title_id", "id % 10 + 1 AS score",
+                                   "timestamp_seconds(id * 900) AS voted_at", "timestamp_seconds(id * 900) AS received_at", "'web' AS client")
+     .write.parquet(f"{tmp_path}/user_votes.parquet"))
+    plan = voters.votes_in_context(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
 def test_own_votes_are_shuffled_with_what_likes_give(spark):
     current = spark.createDataFrame([(1, "a", 9), (1, "b", 2), (2, "a", 8), (3, "b", 7)], "user_id long, title_id string, score long")
     similar = spark.createDataFrame([("a", "b", 3, 0.5), ("a", "c", 3, 0.25)], "member string, similar string, shared long, similarity double")
