@@ -14,15 +14,13 @@ def records_of(titles: DataFrame, akas: DataFrame, ratings: DataFrame, people: D
     """Each title with its genres, names, rating and credits.
 
     Lists are free of repeats and sorted, and empty where a title has nothing to list.  Repeated
-    names and credits are dropped before the lists are built, so a list is no longer than what
-    it shows.
+    names and credits are dropped while the lists are built, so a list is no longer than what
+    it shows, and names and credits need no shuffle of their own to find repeats.
     """
-    names = (akas.select("title_id", "title").distinct()
-             .groupBy("title_id").agg(F.sort_array(F.collect_list("title")).alias("names")))
-    credited = (crew.select("title_id", "person_id", "category").distinct()
-                .join(people.select("person_id", "name"), "person_id", "left")
+    names = akas.groupBy("title_id").agg(F.sort_array(F.collect_set("title")).alias("names"))
+    credited = (crew.select("title_id", "person_id", "category").join(people.select("person_id", "name"), "person_id", "left")
                 .groupBy("title_id")
-                .agg(F.sort_array(F.collect_list(F.struct("person_id", "category", "name"))).alias("credits")))
+                .agg(F.sort_array(F.collect_set(F.struct("person_id", "category", "name"))).alias("credits")))
     # Sorted by person and category first; the record shows the name between them.
     credits = F.transform("credits", lambda c: F.struct(
         c["person_id"].alias("person_id"), c["name"].alias("name"), c["category"].alias("category")))
