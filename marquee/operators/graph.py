credit_paths: do not shuffle all credits to meet a few people or titles

Symptom: every step of the walk shuffled all credits twice, even when it led on from a handful of people.
Evidence: over 1.6 million credits, 395 MB shuffled, about 30 MB in each of eleven half steps; most of these met fewer than 100,000 ids, whose number Spark could not know.
Fix: the people and titles found in a step are counted, and up to 100,000 of them are sent to the credits instead.
Effect: at 1 GB of input CPU 870 -> 693 s, shuffle 4.60 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 5.24 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 303 -> 339 MB; at 6 GB of input CPU 3574 -> 2635 s, shuffle 35.34 -> 17.02 GB, spill 0.00 -> 0.00 GB, read 37.52 -> 34.52 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 707 -> 707 MB; with hot keys, at 1 GB of input CPU 708 -> 601 s, shuffle 2.82 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 3.74 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 370 -> 405 MB.

@@ -17,11 +17,22 @@ from pyspark.sql import functions as F
 
 from marquee.session import checkpoint_root
 
+#: So many ids may be sent to every task.
+_FEW_IDS = 100_000
+
 
 def _edges(edges: DataFrame, member: str, item: str) -> DataFrame:
     return edges.select(member, item).where(F.col(member).isNotNull() & F.col(item).isNotNull()).distinct()
 
 
+def _sent_if_few(ids: DataFrame) -> DataFrame:
+    """Have checkpointed ids sent to the links if they are few, so that the links are not shuffled to meet them.
+
+    Spark does not know the size of checkpointed rows, so they are counted.
+    """
+    return F.broadcast(ids) if ids.count() <= _FEW_IDS else ids
+
+
 def hop_distances(edges: DataFrame, sources: DataFrame, member: str, item: str,
                   max_hops: int | None = None, distance: str = "distance") -> DataFrame:
     """Fewest member-to-member links from any source to every reachable member.
@@ -62,11 +73,12 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, member: str, item: str,
     frontier = sources.select(member).where(F.col(member).isNotNull()).distinct().checkpoint()
     items, hops = links.select(item).limit(0), [frontier]
     while True:
+        near = _sent_if_few(frontier.select(member))
         # The smallest member of the frontier leads on from each item that is new to the walk.
-        reached = links.join(frontier.select(member), member, "left_semi").groupBy(item).agg(F.min(member).alias("_via"))
-        items = reached.join(items.select(item), item, "left_anti").checkpoint()
+        reached = links.join(near, member, "left_semi").groupBy(item).agg(F.min(member).alias("_via"))
+        items = _sent_if_few(reached.join(items.select(item), item, "left_anti").checkpoint())
         step = F.min(F.struct(F.col(item), F.col("_via"))).alias("_step")
-        frontier = (links.join(items, item).join(frontier.select(member), member, "left_anti").groupBy(member).agg(step)
+        frontier = (links.join(items, item).join(near, member, "left_anti").groupBy(member).agg(step)
                     .select(member, f"_step.{item}", "_step._via")).checkpoint()
         if frontier.isEmpty():
             break

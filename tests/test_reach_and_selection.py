@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import pytest
 
+from marquee.operators import graph as graph_operators
 from marquee.operators.graph import shortest_paths
 from marquee.operators.selection import exact_percentiles
 from marquee.operators.sketches import neighbours_within
@@ -64,6 +65,31 @@ def test_paths_through_a_long_chain(spark):
     assert got["p12"].distance == 12 and got["p12"]["items"] == [f"t{j:02}" for j in range(12)]
 
 
+def test_links_are_not_shuffled_to_meet_few_people(spark, monkeypatch):
+    rows = [("a", "t1"), ("b", "t1"), ("b", "t1"), ("b", "t2"), ("c", "t2"), ("c", None), (None, "t1"), (None, None), ("d", "t3")]
+    edges, sources = spark.createDataFrame(rows, "person string, title string"), spark.createDataFrame([("a",), (None,)], "person string")
+    plans, kind = [], type(edges)
+    checkpoint = kind.checkpoint
+
+    def noted(rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows, *args, **kwargs)
+
+    def walk():
+        with monkeypatch.context() as patch:
+            patch.setattr(kind, "checkpoint", noted)
+            plans.clear()
+            found = shortest_paths(edges, sources, "person", "title")
+        return {r.person: (r.members, r["items"]) for r in found.collect()}, [plan for plan in plans if "InMemoryTableScan" in plan]
+
+    found, steps = walk()
+    assert found == {"a": (["a"], []), "b": (["a", "b"], ["t1"]), "c": (["a", "b", "c"], ["t1", "t2"])}
+    assert steps and not any("SortMergeJoin" in plan for plan in steps)
+    monkeypatch.setattr(graph_operators, "_FEW_IDS", 0)
+    many, steps = walk()
+    assert many == found and any("SortMergeJoin" in plan for plan in steps)
+
+
 def _check_reach(got, base):
     people, titles = _credits(base)
     near = {p: {q for t in ts for q in people[t]} for p, ts in titles.items()}
